@@ -1,0 +1,20 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after counting it; anything larger is joined by a
+shuffle join instead (where AQE may still pick a broadcast at run time).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Tables that grow slowly (surfaces, per-surface models, model units) stay far
+# below this; above it the join falls back to a shuffle join.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
