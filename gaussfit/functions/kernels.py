@@ -119,7 +119,8 @@ def nearest_batches(batches, models, key_col, feature_cols):
         })
 
 
-def score_batches(batches, models, key_col, feature_cols, cutoff=None, coverage=False):
+def score_batches(batches, models, key_col, feature_cols, cutoff=None, coverage=False,
+                  key_name="model_key", pred_name="prediction"):
     """Appends ``model_key`` and ``prediction`` for every model of the row's key.
 
     ``prediction = b0 + sum_j w_j exp(-|x - c_j|^2 / sigma_j^2)``.  With
@@ -167,8 +168,8 @@ def score_batches(batches, models, key_col, feature_cols, cutoff=None, coverage=
         keys = np.concatenate(keys_out)
         nomodel = keys == np.iinfo(np.int64).min
         cols = {
-            "model_key": pa.array(keys, mask=nomodel, type=pa.int64()),
-            "prediction": pa.array(np.concatenate(pred_out), mask=nomodel, type=pa.float64()),
+            key_name: pa.array(keys, mask=nomodel, type=pa.int64()),
+            pred_name: pa.array(np.concatenate(pred_out), mask=nomodel, type=pa.float64()),
         }
         if coverage:
             cols["max_activation"] = pa.array(np.concatenate(amax_out), mask=nomodel, type=pa.float64())

@@ -82,15 +82,18 @@ def nearest_centre(df: DataFrame, centres: dict, key_col: str, feature_cols: lis
 
 def score(df: DataFrame, models: dict, key_col: str, feature_cols: list[str],
           cutoff: float | None = None, coverage: bool = False,
-          limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+          limit: int = MAX_BROADCAST_BYTES, key_name: str = "model_key",
+          pred_name: str = "prediction") -> DataFrame:
     """Appends ``model_key`` and ``prediction`` for each model of the row's key."""
-    extra = [T.StructField("model_key", T.LongType()), T.StructField("prediction", T.DoubleType())]
+    if pred_name in df.columns or key_name in df.columns:
+        raise ValueError(f"input already has a column named {pred_name} or {key_name}")
+    extra = [T.StructField(key_name, T.LongType()), T.StructField(pred_name, T.DoubleType())]
     if coverage:
         extra += [T.StructField("max_activation", T.DoubleType()),
                   T.StructField("nearest_unit", T.IntegerType())]
     schema = T.StructType(df.schema.fields + extra)
     fn = functools.partial(kernels.score_batches, key_col=key_col, feature_cols=feature_cols,
-                           cutoff=cutoff, coverage=coverage)
+                           cutoff=cutoff, coverage=coverage, key_name=key_name, pred_name=pred_name)
     return _run(df, models, key_col, fn, schema, limit)
 
 

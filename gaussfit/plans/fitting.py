@@ -279,3 +279,55 @@ def embeddings_rbf_fit(spark: SparkSession, folder: str, k: int = 10, alpha: flo
     check_settings(k, alpha)
     result = fit_groups(rows, {0: GroupSpec(k, seed, (alpha,))})
     return result.units_frame(spark).select("unit_id", "center", "member_count", "sigma", "weight")
+
+
+def fit_report(points: DataFrame, k: int, alpha: float, seed: int = 0, centers=None,
+               features=("x", "y"), label: str = "z") -> DataFrame:
+    """One fitted network over a whole table, with its training RMSE per unit row.
+
+    ``unit_id, center_x, center_y, member_count, sigma, weight, rmse``.
+    """
+    spark = points.sparkSession
+    result, rows = fit_table(points, k, alpha, seed, centers, features, label)
+    rmse = residual_rmse(rows, result)
+    m = result.models[0]
+    return units_2d(result, spark).withColumn("rmse", F.lit(rmse[m.model_key])).select(
+        "unit_id", "center_x", "center_y", "member_count", "sigma", "weight", "rmse")
+
+
+def kmeans_report(points: DataFrame, k: int, seed: int, features=("x", "y")) -> DataFrame:
+    """k-means of a whole table: units numbered by ascending first coordinate."""
+    from pyspark.sql import Window
+
+    from gaussfit.operators.kmeans import kmeans_groups
+
+    spark = points.sparkSession
+    rows = points.select(F.lit(0).cast("bigint").alias("key"),
+                         F.array(*[F.col(c).cast("double") for c in features]).alias("features")
+                         ).persist()
+    try:
+        C = kmeans_groups(rows, {0: (k, seed)}, "key", "features")[0]
+        counts = {int(r["unit"]): int(r["count"]) for r in
+                  batched.nearest_centre(rows, {0: C}, "key", ["features"])
+                  .groupBy("unit").count().collect()}
+    finally:
+        rows.unpersist()
+    units = spark.createDataFrame(
+        [(float(c[0]), float(c[1]), counts.get(j, 0)) for j, c in enumerate(C)],
+        "center_x double, center_y double, member_count long")
+    w = Window.orderBy("center_x", "center_y")
+    return units.select((F.row_number().over(w) - 1).cast("int").alias("unit_id"), "center_x",
+                        "center_y", "member_count")
+
+
+def fit_score_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest surface fitted as an ML chain; its queries scored before and after reload."""
+    from gaussfit.plans import resample
+    from gaussfit.plans.scoring import validated_queries
+
+    clean = clean_points(spark, folder)
+    sid = busiest_surface(clean)
+    train = clean.where(F.col("surface_id") == sid)
+    queries = validated_queries(spark, folder).where(F.col("surface_id") == sid)
+    return resample.fit_score_chain(spark, train, queries, run_dir(spark, "chain"),
+                                    PROGRAM_UNITS, PROGRAM_WIDTH, PROGRAM_SEED)
