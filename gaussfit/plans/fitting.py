@@ -331,3 +331,10 @@ def fit_score_chain(spark: SparkSession, folder: str) -> DataFrame:
     queries = validated_queries(spark, folder).where(F.col("surface_id") == sid)
     return resample.fit_score_chain(spark, train, queries, run_dir(spark, "chain"),
                                     PROGRAM_UNITS, PROGRAM_WIDTH, PROGRAM_SEED)
+
+
+def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated points as ``point_id, features [x, y], label z``."""
+    from gaussfit.operators.features import assemble_features as assemble
+
+    return assemble(clean_points(spark, folder))
