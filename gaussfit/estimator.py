@@ -19,7 +19,8 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed
 from pyspark.ml.util import (
-    DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable, MLReader,
+    DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter,
+    MLReadable, MLReader,
     MLWritable, MLWriter,
 )
 from pyspark.sql import DataFrame
@@ -68,7 +69,7 @@ def feature_array(df: DataFrame, col: str):
     raise TypeError(f"column {col} must be a vector or a numeric array, not {dtype.simpleString()}")
 
 
-class RBFRegression(Estimator, _RBFParams, DefaultParamsWritable):
+class RBFRegression(Estimator, _RBFParams, DefaultParamsReadable, DefaultParamsWritable):
     """Gaussian RBF-network regressor trained by hybrid learning."""
 
     @keyword_only

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaussfit.operators import batched, requests
 from gaussfit.operators.fitting import (
-    FitResult, GroupSpec, check_settings, fit_groups, fixed_lattice_centres, residual_rmse,
+    FitResult, GroupSpec, check_settings, fit_groups, fixed_lattice_centres, residual_rmse, spread,
 )
 from gaussfit.operators.profiling import bounding_boxes
 from gaussfit.plans.curation import clean_points
@@ -149,7 +149,7 @@ def kmeans_centers(spark: SparkSession, folder: str) -> DataFrame:
     chosen = requests.newest_valid_requests(
         requests.validate_fit_requests(t.fit_requests, t.surfaces, clean))
     specs, request_of = _request_specs(chosen)
-    rows = surface_rows(clean.join(chosen.select("surface_id"), "surface_id", "left_semi")).persist()
+    rows = spread(surface_rows(clean.join(chosen.select("surface_id"), "surface_id", "left_semi"))).persist()
     try:
         centres = kmeans_groups(rows, {g: (s.k, s.seed) for g, s in specs.items()}, "key", "features")
     finally:
@@ -302,9 +302,9 @@ def kmeans_report(points: DataFrame, k: int, seed: int, features=("x", "y")) ->
     from gaussfit.operators.kmeans import kmeans_groups
 
     spark = points.sparkSession
-    rows = points.select(F.lit(0).cast("bigint").alias("key"),
-                         F.array(*[F.col(c).cast("double") for c in features]).alias("features")
-                         ).persist()
+    rows = spread(points.select(F.lit(0).cast("bigint").alias("key"),
+                                F.array(*[F.col(c).cast("double") for c in features]).alias("features")
+                                )).persist()
     try:
         C = kmeans_groups(rows, {0: (k, seed)}, "key", "features")[0]
         counts = {int(r["unit"]): int(r["count"]) for r in
