@@ -219,7 +219,9 @@ def cross_validate(spark: SparkSession, clean: DataFrame, grid_k: list[int], gri
     pts = (clean.join(F.broadcast(ids), "surface_id", "left_semi")
            .withColumn("fold", F.pmod(F.col("point_id"), F.lit(folds)).cast("int"))
            .withColumn("ki", F.explode(F.sequence(F.lit(0), F.lit(len(grid_k) - 1)))))
-    group = lambda fold: (F.col("surface_id") * folds + fold) * len(grid_k) + F.col("ki")
+    def group(fold):
+        return (F.col("surface_id") * folds + fold) * len(grid_k) + F.col("ki")
+
     train = (pts.withColumn("held", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
              .where(F.col("held") != F.col("fold"))
              .select(group(F.col("held")).alias("key"), F.array("x", "y").alias("features"),
