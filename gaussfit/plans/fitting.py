@@ -19,7 +19,7 @@ from gaussfit.sources.model_store import save_model_table
 from gaussfit.sources.tables import Tables
 from gaussfit.workspace import run_dir
 
-# The reference program's settings: 200 units, width factor 3, seed 1995.
+# The standard resampling settings: 200 units, width factor 3, seed 1995.
 PROGRAM_UNITS = 200
 PROGRAM_WIDTH = 3.0
 PROGRAM_SEED = 1995
@@ -71,7 +71,7 @@ def busiest_surface(clean: DataFrame) -> int:
 
 
 def rbf_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """The busiest surface fitted at the reference program's settings."""
+    """The busiest surface fitted at the standard resampling settings."""
     sid = busiest_surface(clean_points(spark, folder))
     return rbf_fit_surface(spark, folder, sid, PROGRAM_UNITS, PROGRAM_WIDTH, PROGRAM_SEED)
 
