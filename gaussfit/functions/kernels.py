@@ -250,25 +250,130 @@ def gram_matrix(pdf: pd.DataFrame):
 
 
 def min_norm_solve(G: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Least-squares weights of least norm from the normal equations.
+    """Least-squares weights of least norm from the normal equations ``G w = b``.
 
-    Columns that never activate get weight 0; the rest are scaled to unit
-    diagonal before a symmetric eigen-decomposition, and directions whose
-    eigenvalue is at rounding level are dropped.
+    ``w = pinv(G) b`` is the minimum-norm least-squares solution because
+    ``G = A^T A`` and ``b = A^T z``; eigen-directions of ``G`` at rounding
+    level are treated as its null space.
     """
     k = len(b)
+    if k == 0:
+        return np.zeros(0)
+    lam, V = np.linalg.eigh(G)
+    top = max(lam.max(), 0.0)
+    if top <= 0:
+        return np.zeros(k)
+    keep = lam > top * k * np.finfo(float).eps
+    return V[:, keep] @ ((V[:, keep].T @ b) / lam[keep])
+
+
+def _r_factor(M: np.ndarray) -> np.ndarray:
+    """Square (cols x cols) R of a QR decomposition of ``M`` (zero-padded)."""
+    R = np.linalg.qr(M, mode="r")
+    cols = M.shape[1]
+    if R.shape[0] < cols:
+        R = np.vstack([R, np.zeros((cols - R.shape[0], cols))])
+    return R
+
+
+def qr_batches(batches, models, key_col, feature_cols, label_col):
+    """Per-partition R factors of ``M = [a_0 .. a_{k-1} | z]`` for every model.
+
+    The partition's blocks are folded into one upper-triangular R (QR of the
+    running R stacked on the next block), emitted as
+    ``(model_key, part, i, j, value, n)`` for ``i <= j``.  R factors combine
+    like the Gram matrix (``R^T R = M^T M``) but keep the design matrix's
+    condition number instead of squaring it.
+    """
+    from pyspark import TaskContext
+
+    ctx = TaskContext.get()
+    part = ctx.partitionId() if ctx is not None else 0
+    table = models.value
+    acc: dict[int, list] = {}
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        X = features_matrix(batch, feature_cols)
+        z = batch.column(label_col).to_numpy(zero_copy_only=False).astype(np.float64)
+        for key, rows in _groups(_keys(batch, key_col)):
+            for out_key, C, inv_s2, _w, _b0 in table.get(key, []):
+                k = len(C)
+                slot = acc.setdefault(out_key, [None, 0])
+                for lo, hi in _row_blocks(len(rows), k):
+                    r = rows[lo:hi]
+                    M = np.empty((len(r), k + 1))
+                    M[:, :k] = np.exp(-sq_dists(X[r], C) * inv_s2[None, :])
+                    M[:, k] = z[r]
+                    slot[0] = _r_factor(M if slot[0] is None else np.vstack([slot[0], M]))
+                    slot[1] += len(r)
+    for out_key, (R, n) in acc.items():
+        yield _r_rows(out_key, part, R, n)
+
+
+def _r_rows(out_key: int, part: int, R: np.ndarray, n: int) -> pa.RecordBatch:
+    i, j = np.triu_indices(R.shape[0])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(i), out_key, dtype=np.int64)),
+         pa.array(np.full(len(i), part, dtype=np.int64)),
+         pa.array(i.astype(np.int32)), pa.array(j.astype(np.int32)),
+         pa.array(R[i, j]), pa.array(np.full(len(i), n, dtype=np.int64))],
+        names=["model_key", "part", "i", "j", "value", "n"],
+    )
+
+
+def _stacked_r(pdf: pd.DataFrame) -> tuple[np.ndarray, int]:
+    """QR of all R factors in ``pdf`` stacked: the R of their union, and its row count."""
+    size = int(pdf["j"].max()) + 1
+    parts = []
+    n = 0
+    for _, g in pdf.groupby("part", sort=True):
+        R = np.zeros((size, size))
+        R[g["i"].to_numpy(), g["j"].to_numpy()] = g["value"].to_numpy()
+        parts.append(R)
+        n += int(g["n"].iloc[0])
+    return _r_factor(np.vstack(parts)), n
+
+
+def qr_reduce_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+    """applyInPandas body: merges the R factors of one (model, bucket)."""
+    R, n = _stacked_r(pdf)
+    i, j = np.triu_indices(R.shape[0])
+    return pd.DataFrame({
+        "model_key": np.full(len(i), int(pdf["model_key"].iloc[0]), dtype=np.int64),
+        "part": np.full(len(i), int(pdf["bucket"].iloc[0]), dtype=np.int64),
+        "i": i.astype(np.int32), "j": j.astype(np.int32), "value": R[i, j],
+        "n": np.full(len(i), n, dtype=np.int64),
+    })
+
+
+def qr_solve_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+    """applyInPandas body: minimum-norm least-squares weights from R factors.
+
+    With ``R = [[R_A, q], [0, rho]]``, ``|A w - z|^2 = |R_A w - q|^2 + rho^2``;
+    an SVD of ``R_A`` (same singular values as the design matrix) gives the
+    minimum-norm solution, cutting singular values below
+    ``eps * max(n, k) * s_max`` as a least-squares solve on the design matrix
+    would.
+    """
+    R, n = _stacked_r(pdf)
+    k = R.shape[0] - 1
+    RA, q, rho = R[:k, :k], R[:k, k], R[k, k]
     w = np.zeros(k)
-    live = np.diag(G) > 0
-    if not live.any():
-        return w
-    Gl = G[np.ix_(live, live)]
-    s = 1.0 / np.sqrt(np.diag(Gl))
-    Gs = Gl * s[:, None] * s[None, :]
-    lam, V = np.linalg.eigh(Gs)
-    keep = lam > lam.max() * max(Gs.shape[0], 1) * np.finfo(float).eps * 10
-    y = V[:, keep] @ ((V[:, keep].T @ (b[live] * s)) / lam[keep])
-    w[live] = s * y
-    return w
+    rss = float(rho * rho)
+    if k:
+        U, sv, Vt = np.linalg.svd(RA)
+        keep = sv > np.finfo(float).eps * max(n, k) * (sv.max() if len(sv) else 0.0)
+        proj = U[:, keep].T @ q
+        w = Vt[keep].T @ (proj / sv[keep])
+        rss += float(q @ q - proj @ proj)
+    return pd.DataFrame({
+        "model_key": np.full(k, int(pdf["model_key"].iloc[0]), dtype=np.int64),
+        "unit_id": np.arange(k, dtype=np.int32),
+        "weight": w,
+        "rss": np.full(k, max(rss, 0.0)),
+        "n": np.full(k, n, dtype=np.int64),
+    })
 
 
 def solve_groups(pdf: pd.DataFrame) -> pd.DataFrame:

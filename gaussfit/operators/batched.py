@@ -137,6 +137,34 @@ SPECTRUM_SCHEMA = T.StructType([
 ])
 
 
+R_SCHEMA = T.StructType([
+    T.StructField("model_key", T.LongType()), T.StructField("part", T.LongType()),
+    T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
+    T.StructField("value", T.DoubleType()), T.StructField("n", T.LongType()),
+])
+
+
+def least_squares(df: DataFrame, models: dict, key_col: str, feature_cols: list[str],
+                  label_col: str, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Minimum-norm weights (through the origin) of every model, by TSQR.
+
+    Each task folds its rows into one (k+1) x (k+1) R factor per model; the
+    factors are merged in a two-level tree (about sqrt(P) factors per merge
+    for P tasks), so no group ever holds more than O(sqrt(P) k^2) numbers and
+    no group holds points.  Returns ``model_key, unit_id, weight, rss, n``.
+    """
+    import math
+
+    fn = functools.partial(kernels.qr_batches, key_col=key_col, feature_cols=feature_cols,
+                           label_col=label_col)
+    factors = _run(df, models, key_col, fn, R_SCHEMA, limit)
+    buckets = max(1, int(math.ceil(math.sqrt(max(df.rdd.getNumPartitions(), 1)))))
+    merged = (factors.withColumn("bucket", F.pmod(F.col("part"), F.lit(buckets)))
+              .groupBy("model_key", "bucket").applyInPandas(
+                  kernels.qr_reduce_groups, R_SCHEMA))
+    return merged.groupBy("model_key").applyInPandas(kernels.qr_solve_groups, SOLVE_SCHEMA)
+
+
 def solve_weights(gram: DataFrame) -> DataFrame:
     """Minimum-norm least-squares weights per model from its summed Gram rows.
 

@@ -86,3 +86,38 @@ def test_scoring_plan_has_no_exchange(spark):
     df, _ = _points(spark)
     plan = batched.score(df, _models(), "g", ["x", "y"])._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_tsqr_weights_match_lstsq(spark):
+    rng = np.random.default_rng(9)
+    cases = {0: (6, 15), 1: (400, 40)}  # (points, units): more units than points, and many points
+    rows, models, data = [], {}, {}
+    for g, (n, k) in cases.items():
+        X = rng.random((n, 2))
+        z = rng.normal(size=n)
+        C = rng.random((k, 2))
+        s = rng.random(k) * 0.4 + 0.1
+        models[g] = [batched.make_model(10 + g, C, s)]
+        data[g] = (X, z, C, s)
+        rows += [(g, float(a), float(b), float(c)) for (a, b), c in zip(X, z)]
+    df = spark.createDataFrame(rows, "g long, x double, y double, z double").repartition(5)
+    got = batched.least_squares(df, models, "g", ["x", "y"], "z").collect()
+    for g, (X, z, C, s) in data.items():
+        A = np.exp(-((X[:, None] - C[None]) ** 2).sum(-1) / s ** 2)
+        ref = np.linalg.lstsq(A, z, rcond=None)[0]
+        w = np.zeros(len(C))
+        for r in got:
+            if r.model_key == 10 + g:
+                w[r.unit_id] = r.weight
+        assert np.allclose(w, ref, rtol=1e-6, atol=1e-8 * (1 + np.abs(ref).max()))
+        assert abs(np.linalg.norm(w) - np.linalg.norm(ref)) <= 1e-6 * (1 + np.linalg.norm(ref))
+
+
+def test_sums_solve_is_minimum_norm():
+    from gaussfit.functions.kernels import min_norm_solve
+
+    rng = np.random.default_rng(4)
+    A = rng.random((5, 12))
+    z = rng.normal(size=5)
+    assert np.allclose(min_norm_solve(A.T @ A, A.T @ z), np.linalg.lstsq(A, z, rcond=None)[0],
+                       atol=1e-8)
