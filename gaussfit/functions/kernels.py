@@ -21,8 +21,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-# At most this many (row, unit) distances are materialised at once per task.
-BLOCK_ELEMS = 1 << 21
+# At most this many (row, unit) distances are materialised at once per task
+# (about 1 MB, so a block stays in cache).
+BLOCK_ELEMS = 1 << 17
 
 
 def features_matrix(batch: pa.RecordBatch, cols: list[str]) -> np.ndarray:
@@ -54,15 +55,21 @@ def sq_dists(X: np.ndarray, C: np.ndarray) -> np.ndarray:
     Summing differences keeps full precision for coordinates with large
     offsets (projected metres), unlike ``|x|^2 - 2 x.c + |c|^2``.
     """
-    D = np.zeros((X.shape[0], C.shape[0]))
-    for t in range(C.shape[1]):
-        diff = X[:, t:t + 1] - C[None, :, t]
-        D += diff * diff
+    if C.shape[1] == 0:
+        return np.zeros((X.shape[0], C.shape[0]))
+    D = np.subtract.outer(X[:, 0], C[:, 0])
+    D *= D
+    if C.shape[1] > 1:
+        tmp = np.empty_like(D)
+        for t in range(1, C.shape[1]):
+            np.subtract.outer(X[:, t], C[:, t], out=tmp)
+            tmp *= tmp
+            D += tmp
     return D
 
 
-def _row_blocks(n: int, k: int):
-    step = max(1, BLOCK_ELEMS // max(k, 1))
+def _row_blocks(n: int, k: int, min_rows: int = 1):
+    step = max(min_rows, BLOCK_ELEMS // max(k, 1))
     for lo in range(0, n, step):
         yield lo, min(n, lo + step)
 
@@ -119,6 +126,60 @@ def nearest_batches(batches, models, key_col, feature_cols):
         })
 
 
+def centroid_batches(batches, models, key_col, feature_cols):
+    """Per-task partial statistics of each (key, nearest unit).
+
+    For every unit that received rows in this task: member count, the sum of
+    squared distances to the unit, and per coordinate ``t`` the sum
+    ``s<t>``, minimum ``lo<t>`` and maximum ``hi<t>``.  Emitted once per task,
+    so the shuffle carries O(k * d) numbers per task, not the rows.
+    """
+    table = models.value
+    acc: dict[int, list] = {}
+    d = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        X = features_matrix(batch, feature_cols)
+        for key, rows in _groups(_keys(batch, key_col)):
+            C = table.get(key)
+            if C is None or len(C) == 0:
+                continue
+            k, d = C.shape
+            slot = acc.get(key)
+            if slot is None:
+                slot = [np.zeros(k), np.zeros(k), np.zeros((k, d)),
+                        np.full((k, d), np.inf), np.full((k, d), -np.inf)]
+                acc[key] = slot
+            for lo, hi in _row_blocks(len(rows), k):
+                Xb = X[rows[lo:hi]]
+                D = sq_dists(Xb, C)
+                j = np.argmin(D, axis=1)
+                slot[0] += np.bincount(j, minlength=k)
+                slot[1] += np.bincount(j, weights=D[np.arange(len(j)), j], minlength=k)
+                order = np.argsort(j, kind="stable")
+                js = j[order]
+                starts = np.flatnonzero(np.r_[True, js[1:] != js[:-1]])
+                units = js[starts]
+                Xs = Xb[order]
+                slot[2][units] += np.add.reduceat(Xs, starts, axis=0)
+                slot[3][units] = np.minimum(slot[3][units], np.minimum.reduceat(Xs, starts, axis=0))
+                slot[4][units] = np.maximum(slot[4][units], np.maximum.reduceat(Xs, starts, axis=0))
+    for key, (n, d2, sums, los, his) in acc.items():
+        used = np.nonzero(n)[0]
+        if len(used) == 0:
+            continue
+        arrays = [pa.array(np.full(len(used), key, dtype=np.int64)),
+                  pa.array(used.astype(np.int32)), pa.array(n[used].astype(np.int64)),
+                  pa.array(d2[used])]
+        names = ["key", "unit", "n", "d2"]
+        for prefix, m in (("s", sums), ("lo", los), ("hi", his)):
+            for t in range(m.shape[1]):
+                arrays.append(pa.array(m[used, t]))
+                names.append(f"{prefix}{t}")
+        yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+
 def score_batches(batches, models, key_col, feature_cols, cutoff=None, coverage=False,
                   key_name="model_key", pred_name="prediction"):
     """Appends ``model_key`` and ``prediction`` for every model of the row's key.
@@ -300,7 +361,8 @@ def qr_batches(batches, models, key_col, feature_cols, label_col):
             for out_key, C, inv_s2, _w, _b0 in table.get(key, []):
                 k = len(C)
                 slot = acc.setdefault(out_key, [None, 0])
-                for lo, hi in _row_blocks(len(rows), k):
+                # blocks of several times k rows keep re-factoring the running R cheap
+                for lo, hi in _row_blocks(len(rows), k, 8 * (k + 1)):
                     r = rows[lo:hi]
                     M = np.empty((len(r), k + 1))
                     M[:, :k] = np.exp(-sq_dists(X[r], C) * inv_s2[None, :])

@@ -131,12 +131,21 @@ def save_fitted_models(result: FitResult, request_of: dict, specs: dict, base: s
 
 
 def fit_per_surface(spark: SparkSession, folder: str) -> DataFrame:
-    """Every surface fitted with its newest valid request; models are saved."""
+    """Every surface fitted with its newest valid request; models are saved.
+
+    The curated points feed several actions (request validation, group
+    sizes, the fit passes), so they are computed once and cached for the
+    job; the returned units are built from the fitted parameters.
+    """
     t = Tables(spark, folder)
-    clean = clean_points(spark, folder)
-    chosen = requests.newest_valid_requests(
-        requests.validate_fit_requests(t.fit_requests, t.surfaces, clean))
-    out = fit_surfaces_by_request(spark, clean, chosen, run_dir(spark, "models"))
+    clean = clean_points(spark, folder).persist()
+    try:
+        chosen = requests.newest_valid_requests(
+            requests.validate_fit_requests(t.fit_requests, t.surfaces, clean))
+        out = fit_surfaces_by_request(spark, clean, chosen, run_dir(spark, "models"))
+        out = spark.createDataFrame(out.collect(), out.schema)
+    finally:
+        clean.unpersist()
     return out
 
 
@@ -144,12 +153,15 @@ def kmeans_centers(spark: SparkSession, folder: str) -> DataFrame:
     """k-means centres per surface with its newest valid request's k and seed."""
     from gaussfit.operators.kmeans import kmeans_groups
 
+    from gaussfit.operators.fitting import cluster_by_group
+
     t = Tables(spark, folder)
     clean = clean_points(spark, folder)
     chosen = requests.newest_valid_requests(
         requests.validate_fit_requests(t.fit_requests, t.surfaces, clean))
     specs, request_of = _request_specs(chosen)
-    rows = spread(surface_rows(clean.join(chosen.select("surface_id"), "surface_id", "left_semi"))).persist()
+    rows = surface_rows(clean.join(chosen.select("surface_id"), "surface_id", "left_semi"))
+    rows = cluster_by_group(rows, "key", "features").persist()
     try:
         centres = kmeans_groups(rows, {g: (s.k, s.seed) for g, s in specs.items()}, "key", "features")
     finally:
