@@ -261,14 +261,15 @@ def activation_batches(batches, models, key_col, feature_cols):
                 })
 
 
-def gram_batches(batches, models, key_col, feature_cols, label_col):
+def gram_batches(batches, models, key_col, feature_cols, label_col, sign_col=None):
     """Per-partition least-squares sums, one output row per matrix entry.
 
     For every model the rows of its key contribute ``M^T M`` with
     ``M = [a_0 .. a_{k-1} | z]``.  The upper triangle ``i <= j <= k`` is
     emitted once per partition as ``(model_key, i, j, value, n)``; Spark then
     sums the partials, so the shuffle carries O(k^2) numbers per task
-    whatever the row count.
+    whatever the row count.  With ``sign_col`` each row counts with its sign
+    (+1 adds a point, -1 retracts it), and ``n`` is the signed count.
     """
     table = models.value
     acc: dict[int, list] = {}
@@ -277,6 +278,8 @@ def gram_batches(batches, models, key_col, feature_cols, label_col):
             continue
         X = features_matrix(batch, feature_cols)
         z = batch.column(label_col).to_numpy(zero_copy_only=False).astype(np.float64)
+        sign = (None if sign_col is None else
+                batch.column(sign_col).to_numpy(zero_copy_only=False).astype(np.float64))
         for key, rows in _groups(_keys(batch, key_col)):
             for out_key, C, inv_s2, _w, _b0 in table.get(key, []):
                 k = len(C)
@@ -286,8 +289,12 @@ def gram_batches(batches, models, key_col, feature_cols, label_col):
                     M = np.empty((len(r), k + 1))
                     M[:, :k] = np.exp(-sq_dists(X[r], C) * inv_s2[None, :])
                     M[:, k] = z[r]
-                    slot[0] += M.T @ M
-                    slot[1] += len(r)
+                    if sign is None:
+                        slot[0] += M.T @ M
+                        slot[1] += len(r)
+                    else:
+                        slot[0] += M.T @ (M * sign[r][:, None])
+                        slot[1] += int(sign[r].sum())
     for out_key, (G, n) in acc.items():
         i, j = np.triu_indices(G.shape[0])
         yield pa.RecordBatch.from_arrays(

@@ -136,10 +136,14 @@ GRAM_SCHEMA = T.StructType([
 
 
 def gram_sums(df: DataFrame, models: dict, key_col: str, feature_cols: list[str],
-              label_col: str, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``(model_key, i, j, value, n)``: sums of ``[A | z]^T [A | z]``, i <= j."""
+              label_col: str, limit: int = MAX_BROADCAST_BYTES,
+              sign_col: str | None = None) -> DataFrame:
+    """``(model_key, i, j, value, n)``: sums of ``[A | z]^T [A | z]``, i <= j.
+
+    With ``sign_col`` rows of sign -1 are subtracted (retractions).
+    """
     fn = functools.partial(kernels.gram_batches, key_col=key_col, feature_cols=feature_cols,
-                           label_col=label_col)
+                           label_col=label_col, sign_col=sign_col)
     partial = _run(df, models, key_col, fn, GRAM_SCHEMA, limit)
     return partial.groupBy("model_key", "i", "j").agg(
         F.sum("value").alias("value"), F.sum("n").alias("n"))
