@@ -210,6 +210,14 @@ def score_batches(batches, models, key_col, feature_cols, cutoff=None, coverage=
                 pred = np.full(len(rows), float(b0))
                 amax = np.zeros(len(rows))
                 near = np.zeros(len(rows), dtype=np.int32)
+                if cutoff is not None and not coverage:
+                    pred += truncated_sums(X[rows], C, inv_s2, w, cutoff)
+                    rows_out.append(rows)
+                    keys_out.append(np.full(len(rows), out_key, dtype=np.int64))
+                    pred_out.append(pred)
+                    amax_out.append(amax)
+                    near_out.append(near)
+                    continue
                 for lo, hi in _row_blocks(len(rows), len(C)):
                     E = sq_dists(X[rows[lo:hi]], C) * inv_s2[None, :]
                     A = np.exp(-E)
@@ -238,6 +246,54 @@ def score_batches(batches, models, key_col, feature_cols, cutoff=None, coverage=
         yield _append(batch, rows, cols)
 
 
+def truncated_sums(X: np.ndarray, C: np.ndarray, inv_s2: np.ndarray, w: np.ndarray,
+                   cutoff: float) -> np.ndarray:
+    """``sum_j w_j exp(-|x - c_j|^2 / sigma_j^2)`` over the units within reach.
+
+    Unit j reaches at most ``sigma_j * sqrt(cutoff)``; beyond that its term
+    is below ``exp(-cutoff) |w_j|`` and is skipped.  Points and units are
+    binned on a grid whose cell is the largest reach, so each point only
+    looks at the units of its own and the neighbouring cells (3^d cells).
+    """
+    n, d = X.shape
+    out = np.zeros(n)
+    if len(C) == 0 or n == 0:
+        return out
+    reach = np.sqrt(cutoff / inv_s2)
+    h = float(reach.max())
+    if not np.isfinite(h) or h <= 0 or d > 3:
+        for lo, hi in _row_blocks(n, len(C)):
+            E = sq_dists(X[lo:hi], C) * inv_s2[None, :]
+            A = np.exp(-E)
+            A[E > cutoff] = 0.0
+            out[lo:hi] = A @ w
+        return out
+    ucell = np.floor(C / h).astype(np.int64)
+    by_cell: dict = {}
+    for j, cell in enumerate(map(tuple, ucell)):
+        by_cell.setdefault(cell, []).append(j)
+    pcell = np.floor(X / h).astype(np.int64)
+    offsets = np.array(np.meshgrid(*[[-1, 0, 1]] * d)).reshape(d, -1).T
+    order = np.lexsort(pcell.T[::-1])
+    sorted_cells = pcell[order]
+    starts = np.flatnonzero(np.r_[True, (sorted_cells[1:] != sorted_cells[:-1]).any(axis=1)])
+    bounds = list(starts[1:]) + [n]
+    for lo, hi in zip(starts, bounds):
+        cell = sorted_cells[lo]
+        units = [j for off in offsets for j in by_cell.get(tuple(cell + off), ())]
+        if not units:
+            continue
+        units = np.array(sorted(units))
+        idx = order[lo:hi]
+        for blo, bhi in _row_blocks(len(idx), len(units)):
+            sub = idx[blo:bhi]
+            E = sq_dists(X[sub], C[units]) * inv_s2[units][None, :]
+            A = np.exp(-E)
+            A[E > cutoff] = 0.0
+            out[sub] = A @ w[units]
+    return out
+
+
 def activation_batches(batches, models, key_col, feature_cols):
     """Appends ``model_key`` and the vector ``activations`` (unit order)."""
     table = models.value

@@ -121,3 +121,16 @@ def test_sums_solve_is_minimum_norm():
     z = rng.normal(size=5)
     assert np.allclose(min_norm_solve(A.T @ A, A.T @ z), np.linalg.lstsq(A, z, rcond=None)[0],
                        atol=1e-8)
+
+
+def test_truncated_grid_skips_far_units_within_bound():
+    from gaussfit.functions.kernels import sq_dists, truncated_sums
+
+    rng = np.random.default_rng(12)
+    X = rng.random((3000, 2)) * 100
+    C = rng.random((400, 2)) * 100
+    s = rng.random(400) * 2 + 0.2
+    w = rng.normal(size=400)
+    exact = np.exp(-sq_dists(X, C) / s ** 2) @ w
+    got = truncated_sums(X, C, 1 / s ** 2, w, 30.0)
+    assert np.abs(got - exact).max() <= np.exp(-30) * np.abs(w).sum()
