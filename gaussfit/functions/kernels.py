@@ -538,6 +538,9 @@ def local_kmeans_pp(pdf: pd.DataFrame, params: dict, max_iter: int = 30) -> pd.D
     k, seed = params[key]
     X = np.stack(pdf["features"].to_numpy()).astype(np.float64)
     wts = pdf["weight"].to_numpy().astype(np.float64)
+    # rows of a group arrive in no fixed order; sort so the seeded picks are reproducible
+    order = np.lexsort(X.T[::-1])
+    X, wts = X[order], wts[order]
     if len(X) <= k:
         C = X
     else:

@@ -19,6 +19,24 @@ from gaussfit.sources.model_store import save_model_table
 from gaussfit.sources.tables import Tables
 from gaussfit.workspace import run_dir
 
+from contextlib import contextmanager
+
+
+@contextmanager
+def cached(df: DataFrame):
+    """``df`` persisted for the actions of one job, released afterwards."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def small_result(df: DataFrame) -> DataFrame:
+    """A small job result computed now (via Arrow) so its inputs can be released."""
+    return df.sparkSession.createDataFrame(df.toArrow())
+
+
 # The standard resampling settings: 200 units, width factor 3, seed 1995.
 PROGRAM_UNITS = 200
 PROGRAM_WIDTH = 3.0
@@ -72,8 +90,12 @@ def busiest_surface(clean: DataFrame) -> int:
 
 def rbf_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest surface fitted at the standard resampling settings."""
-    sid = busiest_surface(clean_points(spark, folder))
-    return rbf_fit_surface(spark, folder, sid, PROGRAM_UNITS, PROGRAM_WIDTH, PROGRAM_SEED)
+    with cached(clean_points(spark, folder)) as clean:
+        sid = busiest_surface(clean)
+        result, _ = fit_table(clean.where(F.col("surface_id") == F.lit(sid)),
+                              PROGRAM_UNITS, PROGRAM_WIDTH, PROGRAM_SEED)
+    return units_2d(result, spark).select("unit_id", "center_x", "center_y", "member_count",
+                                          "sigma", "weight")
 
 
 def validate_fit_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,12 +196,12 @@ def kmeans_centers(spark: SparkSession, folder: str) -> DataFrame:
 
 def fixed_center_fit(spark: SparkSession, folder: str, alpha: float = PROGRAM_WIDTH) -> DataFrame:
     """Every surface fitted with nine lattice centres over its bounding box."""
-    clean = clean_points(spark, folder)
-    specs = {}
-    for b in bounding_boxes(clean).collect():
-        C = fixed_lattice_centres(b["x_min"], b["x_max"], b["y_min"], b["y_max"])
-        specs[int(b["surface_id"])] = GroupSpec(9, 0, (alpha,), C)
-    result = fit_groups(surface_rows(clean), specs)
+    with cached(clean_points(spark, folder)) as clean:
+        specs = {}
+        for b in bounding_boxes(clean).collect():
+            C = fixed_lattice_centres(b["x_min"], b["x_max"], b["y_min"], b["y_max"])
+            specs[int(b["surface_id"])] = GroupSpec(9, 0, (alpha,), C)
+        result = fit_groups(surface_rows(clean), specs)
     return units_2d(result, spark).select("surface_id", "unit_id", "center_x", "center_y",
                                           "member_count", "sigma", "weight")
 
@@ -187,7 +209,11 @@ def fixed_center_fit(spark: SparkSession, folder: str, alpha: float = PROGRAM_WI
 def holdout_evaluation(spark: SparkSession, folder: str, k: int = PROGRAM_UNITS,
                        alpha: float = PROGRAM_WIDTH, seed: int = PROGRAM_SEED) -> DataFrame:
     """Train on points with ``point_id % 5 != 0``, test on the rest, per surface."""
-    clean = clean_points(spark, folder)
+    with cached(clean_points(spark, folder)) as clean:
+        return small_result(_holdout(spark, clean, k, alpha, seed))
+
+
+def _holdout(spark: SparkSession, clean: DataFrame, k: int, alpha: float, seed: int) -> DataFrame:
     test = F.pmod(F.col("point_id"), F.lit(5)) == 0
     counts = (clean.groupBy("surface_id")
               .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(test, 1)).alias("n_test"))
@@ -263,13 +289,15 @@ def _mark_best(df: DataFrame, setting: str) -> DataFrame:
 
 def tune_width_factor(spark: SparkSession, folder: str) -> DataFrame:
     """Width factor per surface by three-fold cross-validation (k = 200)."""
-    cv = cross_validate(spark, clean_points(spark, folder), [PROGRAM_UNITS], [0.5, 1.0, 2.0, 3.0, 5.0])
+    with cached(clean_points(spark, folder)) as clean:
+        cv = small_result(cross_validate(spark, clean, [PROGRAM_UNITS], [0.5, 1.0, 2.0, 3.0, 5.0]))
     return _mark_best(cv, "width_factor").select("surface_id", "width_factor", "cv_rmse", "chosen")
 
 
 def tune_num_units(spark: SparkSession, folder: str) -> DataFrame:
     """Unit count per surface by three-fold cross-validation (width factor 3)."""
-    cv = cross_validate(spark, clean_points(spark, folder), [9, 16, 50, 100, 200], [PROGRAM_WIDTH])
+    with cached(clean_points(spark, folder)) as clean:
+        cv = small_result(cross_validate(spark, clean, [9, 16, 50, 100, 200], [PROGRAM_WIDTH]))
     return _mark_best(cv, "num_units").select("surface_id", "num_units", "cv_rmse", "chosen")
 
 

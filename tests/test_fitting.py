@@ -173,3 +173,21 @@ def test_copy_with_param_map(spark):
     m = est.fit(_assembled(spark, TWO_SQUARES), {est.widthFactor: 3.0, est.seed: 9})
     assert m.getWidthFactor() == 3.0
     assert est.copy().getNumUnits() == 2
+
+
+def test_grouped_kmeans_does_not_depend_on_partitioning(spark):
+    from gaussfit.operators.kmeans import kmeans_groups
+
+    rng = np.random.default_rng(21)
+    rows = [(g, [float(a), float(b)]) for g in range(3) for a, b in rng.random((300, 2)) * (g + 1)]
+    df = spark.createDataFrame(rows, "key long, features array<double>")
+    params = {0: (20, 7), 1: (25, 7), 2: (5, 8)}
+    runs = []
+    for parts in (2, 7):
+        pts = df.repartition(parts).persist()
+        runs.append(kmeans_groups(pts, params, "key", "features"))
+        pts.unpersist()
+    for g in params:
+        a, b = (np.array(sorted(map(tuple, r[g]))) for r in runs)
+        assert a.shape == b.shape and len(a) <= params[g][0]
+        assert np.allclose(a, b, rtol=1e-12, atol=1e-12)
