@@ -80,6 +80,17 @@ def nearest_centre(df: DataFrame, centres: dict, key_col: str, feature_cols: lis
     return _run(df, centres, key_col, fn, schema, limit)
 
 
+def centroid_partials(df: DataFrame, centres: dict, key_col: str, feature_col: str, dim: int,
+                      limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The per-task rows of :func:`centroid_stats`, before they are merged."""
+    fields = [T.StructField("key", T.LongType()), T.StructField("unit", T.IntegerType()),
+              T.StructField("n", T.LongType()), T.StructField("d2", T.DoubleType())]
+    for prefix in ("s", "lo", "hi"):
+        fields += [T.StructField(f"{prefix}{t}", T.DoubleType()) for t in range(dim)]
+    fn = functools.partial(kernels.centroid_batches, key_col=key_col, feature_cols=[feature_col])
+    return _run(df, centres, key_col, fn, T.StructType(fields), limit)
+
+
 def centroid_stats(df: DataFrame, centres: dict, key_col: str, feature_col: str, dim: int,
                    limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Per (key, nearest unit): member count ``n``, summed squared distance
@@ -88,12 +99,7 @@ def centroid_stats(df: DataFrame, centres: dict, key_col: str, feature_col: str,
 
     Tasks pre-aggregate, so only O(k * d) partials per task are shuffled.
     """
-    fields = [T.StructField("key", T.LongType()), T.StructField("unit", T.IntegerType()),
-              T.StructField("n", T.LongType()), T.StructField("d2", T.DoubleType())]
-    for prefix in ("s", "lo", "hi"):
-        fields += [T.StructField(f"{prefix}{t}", T.DoubleType()) for t in range(dim)]
-    fn = functools.partial(kernels.centroid_batches, key_col=key_col, feature_cols=[feature_col])
-    partial = _run(df, centres, key_col, fn, T.StructType(fields), limit)
+    partial = centroid_partials(df, centres, key_col, feature_col, dim, limit)
     aggs = [F.sum("n").alias("n"), F.sum("d2").alias("d2")]
     aggs += [F.sum(f"s{t}").alias(f"s{t}") for t in range(dim)]
     aggs += [F.min(f"lo{t}").alias(f"lo{t}") for t in range(dim)]
