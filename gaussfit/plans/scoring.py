@@ -20,17 +20,17 @@ query_point_validation = validated_queries
 
 def score_query_points(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return scoring.score_query_points(validated_queries(spark, folder), t.saved_models)
+    return scoring.score_query_points(queries.usable_queries(t.query_points, "y"), t.saved_models)
 
 
 def predict_truncated(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return scoring.predict_truncated(validated_queries(spark, folder), t.saved_models)
+    return scoring.predict_truncated(queries.usable_queries(t.query_points, "y"), t.saved_models)
 
 
 def query_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return scoring.query_coverage(validated_queries(spark, folder), t.saved_models)
+    return scoring.query_coverage(queries.usable_queries(t.query_points, "y"), t.saved_models)
 
 
 def asof_score_queries(spark: SparkSession, folder: str) -> DataFrame:
