@@ -191,3 +191,22 @@ def test_grouped_kmeans_does_not_depend_on_partitioning(spark):
         a, b = (np.array(sorted(map(tuple, r[g]))) for r in runs)
         assert a.shape == b.shape and len(a) <= params[g][0]
         assert np.allclose(a, b, rtol=1e-12, atol=1e-12)
+
+
+def test_hot_group_is_split_and_small_groups_stay_whole(spark):
+    from pyspark.sql import functions as F
+
+    from gaussfit.operators.fitting import cluster_by_group
+
+    rng = np.random.default_rng(2)
+    sizes = {0: 3000, **{g: 100 for g in range(1, 61)}}  # group 0 holds a third of all rows
+    rows = [(g, [float(a), float(b)]) for g, n in sizes.items() for a, b in rng.random((n, 2))]
+    df = spark.createDataFrame(rows, "key long, features array<double>")
+    spread = cluster_by_group(df, "key", "features").withColumn("part", F.spark_partition_id())
+    parts = {r.key: r.n for r in spread.groupBy("key").agg(
+        F.countDistinct("part").alias("n")).collect()}
+    tasks = spark.sparkContext.defaultParallelism
+    per_task = -(-sum(sizes.values()) // tasks)
+    assert parts[0] >= min(2, -(-sizes[0] // per_task))
+    assert all(parts[g] == 1 for g in range(1, 61))
+    assert spread.count() == sum(sizes.values())
