@@ -104,9 +104,3 @@ def collect_models(models: DataFrame, key: str = "surface_id") -> dict:
         table.setdefault(int(r[key]), []).append(
             make_model(r["model_id"], r["centers"], r["sigma"], r["coefficients"], r["intercept"]))
     return table
-
-
-def model_weight_mass(models: DataFrame) -> DataFrame:
-    """``model_id, weight_mass = sum_j |coefficients_j|`` (the scoring tolerance scale)."""
-    return models.select("model_id", F.aggregate(
-        "coefficients", F.lit(0.0), lambda acc, v: acc + F.abs(v)).alias("weight_mass"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def _norm(p: str) -> str:
@@ -42,8 +41,3 @@ def write_predictions(df: DataFrame, path: str, partition_by: str | None = None,
 def read_predictions(spark, path: str, schema: str = "x double, y double, prediction double") -> DataFrame:
     """Reads exported predictions back with an explicit schema."""
     return spark.read.schema(schema).option("sep", " ").csv(path)
-
-
-def exact_text(c):
-    """A double as text that parses back to the same value."""
-    return F.col(c).cast("string")
