@@ -210,3 +210,21 @@ def test_hot_group_is_split_and_small_groups_stay_whole(spark):
     assert parts[0] >= min(2, -(-sizes[0] // per_task))
     assert all(parts[g] == 1 for g in range(1, 61))
     assert spread.count() == sum(sizes.values())
+
+
+def test_seed_is_honoured(spark):
+    rng = np.random.default_rng(8)
+    rows = [(float(a), float(b), float(a + b)) for a, b in rng.random((400, 2))]
+    df = _assembled(spark, rows, 2)
+    fits = {s: RBFRegression(numUnits=12, labelCol="z", seed=s).fit(df).getCenters() for s in (1, 2)}
+    again = RBFRegression(numUnits=12, labelCol="z", seed=1).fit(df).getCenters()
+    assert sorted(map(tuple, fits[1])) == sorted(map(tuple, again))
+    assert sorted(map(tuple, fits[1])) != sorted(map(tuple, fits[2]))
+
+
+def test_model_copy_keeps_uid_params_and_units(spark):
+    m = RBFRegression(numUnits=2, widthFactor=3.0, labelCol="z",
+                      centers=[[1., 1.], [10., 2.]]).fit(_assembled(spark, TWO_SQUARES))
+    c = m.copy({m.predictionCol: "f"})
+    assert c.uid == m.uid and c.getPredictionCol() == "f" and m.getPredictionCol() == "prediction"
+    assert c.getCoefficients() == m.getCoefficients() and c.getWidthFactor() == 3.0
