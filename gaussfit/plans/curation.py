@@ -84,6 +84,29 @@ def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
     return curation.correction_audit(Tables(spark, folder).sample_points)
 
 
+# Versions that tie on (ingested_at, source_file, line_no) are ordered by z,
+# a missing z lowest.
+CORRECTION_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT point_id, surface_id, x, y, z, captured_at, ingested_at, source_file, line_no
+           FROM sample_points),
+v AS (
+  SELECT point_id, ingested_at, z,
+         count(*) OVER w AS versions,
+         row_number() OVER (PARTITION BY point_id
+                            ORDER BY ingested_at, source_file, line_no, z NULLS FIRST) AS up,
+         row_number() OVER (PARTITION BY point_id
+                            ORDER BY ingested_at DESC, source_file DESC, line_no DESC, z DESC NULLS LAST) AS down
+  FROM d WINDOW w AS (PARTITION BY point_id)),
+moved AS (SELECT point_id FROM d GROUP BY point_id
+          HAVING count(DISTINCT (x + 0.0, y + 0.0, z + 0.0)) >= 2)
+SELECT f.point_id, f.versions,
+       f.ingested_at AS first_ingested_at, l.ingested_at AS last_ingested_at,
+       f.z AS first_z, l.z AS last_z, l.z - f.z AS z_delta
+FROM v f JOIN v l ON f.point_id = l.point_id AND f.up = 1 AND l.down = 1
+WHERE f.point_id IN (SELECT point_id FROM moved)
+"""
+
+
 def file_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     return curation.file_ingest_summary(Tables(spark, folder).sample_points)
 

@@ -14,7 +14,7 @@ from gaussfit.operators.fitting import (
     FitResult, GroupSpec, check_settings, fit_groups, fixed_lattice_centres, residual_rmse, spread,
 )
 from gaussfit.operators.profiling import bounding_boxes
-from gaussfit.plans.curation import clean_points
+from gaussfit.plans.curation import CLEAN_SAMPLE_POINTS_SQL, clean_points
 from gaussfit.sources.model_store import save_model_table
 from gaussfit.sources.tables import Tables
 from gaussfit.workspace import run_dir
@@ -110,6 +110,40 @@ def requester_activity(spark: SparkSession, folder: str) -> DataFrame:
     return requests.requester_activity(v)
 
 
+# Requests after defaults (1 unit, width factor 1, seed 0) with the first
+# failed rule, in the order the validation checks them.
+_VALIDATED_REQUESTS_SQL = "WITH clean AS (" + CLEAN_SAMPLE_POINTS_SQL + """),
+r AS (SELECT request_id, surface_id, coalesce(num_units, 1) AS num_units,
+             coalesce(width_factor, 1.0) AS width_factor, coalesce(seed, 0) AS seed,
+             requested_at, requested_by
+      FROM fit_requests),
+checked AS (
+  SELECT r.*,
+         CASE WHEN num_units < 1 THEN 'num_units below 1'
+              WHEN NOT isfinite(width_factor) OR width_factor <= 0
+                THEN 'width_factor not finite and positive'
+              WHEN NOT EXISTS (SELECT 1 FROM surfaces s WHERE s.surface_id = r.surface_id)
+                THEN 'unknown surface'
+              WHEN NOT EXISTS (SELECT 1 FROM clean c WHERE c.surface_id = r.surface_id)
+                THEN 'surface has no clean points'
+         END AS reason
+  FROM r)
+"""
+
+VALIDATE_FIT_REQUESTS_SQL = _VALIDATED_REQUESTS_SQL + """
+SELECT request_id, surface_id, num_units, width_factor, seed, reason IS NULL AS valid, reason
+FROM checked
+"""
+
+REQUESTER_ACTIVITY_SQL = _VALIDATED_REQUESTS_SQL + """
+SELECT lower(regexp_replace(requested_by, '^\\s+|\\s+$', '', 'g')) AS requester,
+       count(*) AS requests, count(*) FILTER (WHERE reason IS NULL) AS valid_requests,
+       count(DISTINCT surface_id) AS surfaces,
+       min(requested_at) AS first_request, max(requested_at) AS last_request
+FROM checked GROUP BY 1
+"""
+
+
 def _request_specs(chosen: DataFrame) -> tuple[dict, dict]:
     specs, request_of = {}, {}
     for r in chosen.collect():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaussfit.operators import queries, scoring
-from gaussfit.plans.curation import clean_points
+from gaussfit.plans.curation import CLEAN_SAMPLE_POINTS_SQL, clean_points
 from gaussfit.sources.tables import Tables
 
 
@@ -17,6 +17,19 @@ def validated_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 query_point_validation = validated_queries
 
+# Distinct usable queries, flagged outside the closed box of their surface's
+# curated points (or when the surface has none).
+QUERY_POINT_VALIDATION_SQL = "WITH clean AS (" + CLEAN_SAMPLE_POINTS_SQL + """),
+box AS (SELECT surface_id, min(x) AS x_min, max(x) AS x_max, min(y) AS y_min, max(y) AS y_max
+        FROM clean GROUP BY surface_id),
+q AS (SELECT DISTINCT query_id, surface_id, x, y, z, batch, requested_at
+      FROM query_points WHERE isfinite(x) AND isfinite(y))
+SELECT q.query_id, q.surface_id, q.x, q.y, q.z, q.batch, q.requested_at,
+       coalesce(NOT (q.x BETWEEN b.x_min AND b.x_max AND q.y BETWEEN b.y_min AND b.y_max), true)
+         AS outside
+FROM q LEFT JOIN box b ON q.surface_id = b.surface_id
+"""
+
 
 def score_query_points(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from gaussfit.plans import curation, models
+from gaussfit.plans import curation, files, fitting, models, scoring
 
 TABLES = ["surfaces", "sample_points", "query_points", "point_lines", "fit_requests",
           "saved_models", "point_changes", "orders"]
@@ -22,6 +22,12 @@ CASES = {
     "grid_density": (curation.grid_density, curation.GRID_DENSITY_SQL),
     "select_latest_model": (models.select_latest_model, models.SELECT_LATEST_MODEL_SQL),
     "model_units": (models.model_units, models.MODEL_UNITS_SQL),
+    "correction_audit": (curation.correction_audit, curation.CORRECTION_AUDIT_SQL),
+    "validate_fit_requests": (fitting.validate_fit_requests, fitting.VALIDATE_FIT_REQUESTS_SQL),
+    "requester_activity": (fitting.requester_activity, fitting.REQUESTER_ACTIVITY_SQL),
+    "query_point_validation": (scoring.query_point_validation, scoring.QUERY_POINT_VALIDATION_SQL),
+    "point_change_quarantine": (files.point_change_quarantine, files.POINT_CHANGE_QUARANTINE_SQL),
+    "merge_point_changes": (files.merge_point_changes, files.MERGE_POINT_CHANGES_SQL),
 }
 
 
