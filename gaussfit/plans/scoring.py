@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaussfit.operators import queries, scoring
 from gaussfit.plans.curation import CLEAN_SAMPLE_POINTS_SQL, clean_points
+from gaussfit.plans.models import CURRENT_UNITS_SQL
 from gaussfit.sources.tables import Tables
 
 
@@ -36,6 +37,24 @@ def score_query_points(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.score_query_points(queries.usable_queries(t.query_points, "y"), t.saved_models)
 
 
+# f(x, y) = intercept + sum_j w_j exp(-|(x, y) - c_j|^2 / sigma_j^2) of a
+# query's current model, every unit counted.
+_SCORED_QUERIES_SQL = CURRENT_UNITS_SQL + """,
+q AS (SELECT DISTINCT query_id, surface_id, x, y
+      FROM query_points WHERE isfinite(x) AND isfinite(y)),
+qa AS (SELECT q.query_id, u.model_id, u.unit_id,
+              exp(-((q.x - u.cx) * (q.x - u.cx) + (q.y - u.cy) * (q.y - u.cy)) / (u.s * u.s)) AS a,
+              u.w
+       FROM q JOIN units u ON q.surface_id = u.surface_id)
+"""
+
+SCORE_QUERY_POINTS_SQL = _SCORED_QUERIES_SQL + """
+, f AS (SELECT query_id, sum(w * a) AS s FROM qa GROUP BY query_id)
+SELECT q.query_id, q.surface_id, q.x, q.y, c.model_id, c.intercept + coalesce(f.s, 0.0) AS prediction
+FROM q LEFT JOIN current c ON c.surface_id = q.surface_id LEFT JOIN f ON f.query_id = q.query_id
+"""
+
+
 def predict_truncated(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return scoring.predict_truncated(queries.usable_queries(t.query_points, "y"), t.saved_models)
@@ -46,6 +65,13 @@ def query_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.query_coverage(queries.usable_queries(t.query_points, "y"), t.saved_models)
 
 
+QUERY_COVERAGE_SQL = _SCORED_QUERIES_SQL + """
+SELECT query_id, model_id, max(a) AS max_activation,
+       arg_max(unit_id, (a, -unit_id)) AS nearest_unit, max(a) >= 0.01 AS covered
+FROM qa GROUP BY query_id, model_id
+"""
+
+
 def asof_score_queries(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return scoring.asof_score_queries(validated_queries(spark, folder), t.saved_models)
@@ -57,12 +83,35 @@ def training_residuals(spark: SparkSession, folder: str) -> DataFrame:
         "point_id", "model_id", "z", "prediction", "residual")
 
 
+TRAINING_RESIDUALS_SQL = CURRENT_UNITS_SQL + """
+, pa AS (SELECT c.point_id, c.z, m.model_id, m.intercept
+         FROM clean c JOIN current m ON c.surface_id = m.surface_id),
+f AS (SELECT c.point_id,
+             sum(u.w * exp(-((c.x - u.cx) * (c.x - u.cx) + (c.y - u.cy) * (c.y - u.cy)) / (u.s * u.s)))
+               AS s
+      FROM clean c JOIN units u ON c.surface_id = u.surface_id GROUP BY c.point_id),
+r AS (SELECT pa.point_id, pa.model_id, pa.z, pa.intercept + coalesce(f.s, 0.0) AS prediction
+      FROM pa LEFT JOIN f ON f.point_id = pa.point_id)
+SELECT point_id, model_id, z, prediction, z - prediction AS residual FROM r
+"""
+
+
 def model_error_stats(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return scoring.model_error_stats(scoring.training_residuals(clean_points(spark, folder),
                                                                 t.saved_models))
 
 
+MODEL_ERROR_STATS_SQL = """
+WITH t AS (""" + TRAINING_RESIDUALS_SQL + """)
+SELECT t.model_id, any_value(m.surface_id) AS surface_id, count(*) AS n_points,
+       sqrt(avg(residual * residual)) AS rmse, avg(abs(residual)) AS mae,
+       max(abs(residual)) AS max_abs_error, avg(t.z) AS mean_z
+FROM t JOIN saved_models m ON m.model_id = t.model_id
+GROUP BY t.model_id
+"""
+
+
 def residual_outliers(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     res = scoring.training_residuals(clean_points(spark, folder), t.saved_models)

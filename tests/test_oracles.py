@@ -28,6 +28,13 @@ CASES = {
     "query_point_validation": (scoring.query_point_validation, scoring.QUERY_POINT_VALIDATION_SQL),
     "point_change_quarantine": (files.point_change_quarantine, files.POINT_CHANGE_QUARANTINE_SQL),
     "merge_point_changes": (files.merge_point_changes, files.MERGE_POINT_CHANGES_SQL),
+    "assign_centers": (models.assign_centers, models.ASSIGN_CENTERS_SQL),
+    "center_distance": (models.center_distance, models.CENTER_DISTANCE_SQL),
+    "kmeans_cost": (models.kmeans_cost, models.KMEANS_COST_SQL),
+    "score_query_points": (scoring.score_query_points, scoring.SCORE_QUERY_POINTS_SQL),
+    "query_coverage": (scoring.query_coverage, scoring.QUERY_COVERAGE_SQL),
+    "training_residuals": (scoring.training_residuals, scoring.TRAINING_RESIDUALS_SQL),
+    "model_error_stats": (scoring.model_error_stats, scoring.MODEL_ERROR_STATS_SQL),
 }
 
 
