@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaussfit.operators import queries, scoring
 from gaussfit.plans.curation import CLEAN_SAMPLE_POINTS_SQL, clean_points
-from gaussfit.plans.models import CURRENT_UNITS_SQL
+from gaussfit.plans.models import CURRENT_UNITS_SQL, VALID_MODELS_SQL
 from gaussfit.sources.tables import Tables
 
 
@@ -118,6 +118,15 @@ def residual_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.residual_outliers(res, scoring.model_error_stats(res))
 
 
+RESIDUAL_OUTLIERS_SQL = """
+WITH t AS (""" + TRAINING_RESIDUALS_SQL + """),
+e AS (SELECT model_id, sqrt(avg(residual * residual)) AS rmse FROM t GROUP BY model_id)
+SELECT t.point_id, t.model_id, t.residual, abs(t.residual) / e.rmse AS ratio
+FROM t JOIN e ON e.model_id = t.model_id
+WHERE e.rmse > 0 AND abs(t.residual) > 3 * e.rmse
+"""
+
+
 def residual_grid(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     res = scoring.training_residuals(clean_points(spark, folder), t.saved_models)
@@ -134,12 +143,69 @@ def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.compare_model_versions(clean_points(spark, folder), t.saved_models)
 
 
+# Every valid model unrolled into its units (j counted from 0).
+_ALL_UNITS_SQL = "WITH v AS (" + VALID_MODELS_SQL + """),
+units AS (SELECT model_id, surface_id, intercept, centers[u][1] AS cx, centers[u][2] AS cy,
+                 sigma[u] AS s, coefficients[u] AS w
+          FROM v, range(1, len(centers) + 1) r(u))
+"""
+
+COMPARE_MODEL_VERSIONS_SQL = _ALL_UNITS_SQL + """,
+clean AS (""" + CLEAN_SAMPLE_POINTS_SQL + """),
+f AS (SELECT c.point_id, u.model_id,
+             any_value(u.intercept)
+               + sum(u.w * exp(-((c.x - u.cx) * (c.x - u.cx) + (c.y - u.cy) * (c.y - u.cy))
+                               / (u.s * u.s))) AS f
+      FROM clean c JOIN units u ON c.surface_id = u.surface_id GROUP BY c.point_id, u.model_id),
+pairs AS (SELECT surface_id, model_id AS next_model_id,
+                 lag(model_id) OVER (PARTITION BY surface_id ORDER BY trained_at, model_id)
+                   AS prev_model_id
+          FROM v)
+SELECT p.surface_id, p.prev_model_id, p.next_model_id, count(*) AS n_points,
+       sqrt(avg((b.f - a.f) * (b.f - a.f))) AS rms_change, max(abs(b.f - a.f)) AS max_change
+FROM pairs p JOIN f a ON a.model_id = p.prev_model_id
+JOIN f b ON b.model_id = p.next_model_id AND b.point_id = a.point_id
+GROUP BY p.surface_id, p.prev_model_id, p.next_model_id
+"""
+
+# Each query scored by the valid model of its surface trained last at or
+# before the request (ties to the greatest model id).
+ASOF_SCORE_QUERIES_SQL = _ALL_UNITS_SQL + """,
+q AS (SELECT DISTINCT query_id, surface_id, x, y, requested_at
+      FROM query_points WHERE isfinite(x) AND isfinite(y)),
+pick AS (SELECT q.query_id, arg_max(v.model_id, (v.trained_at, v.model_id)) AS model_id
+         FROM q JOIN v ON v.surface_id = q.surface_id AND v.trained_at <= q.requested_at
+         GROUP BY q.query_id),
+f AS (SELECT q.query_id,
+             any_value(u.intercept)
+               + sum(u.w * exp(-((q.x - u.cx) * (q.x - u.cx) + (q.y - u.cy) * (q.y - u.cy))
+                               / (u.s * u.s))) AS prediction
+      FROM q JOIN pick p ON p.query_id = q.query_id JOIN units u ON u.model_id = p.model_id
+      GROUP BY q.query_id)
+SELECT q.query_id, q.surface_id, p.model_id, f.prediction
+FROM q LEFT JOIN pick p ON p.query_id = q.query_id LEFT JOIN f ON f.query_id = q.query_id
+"""
+
+
 def query_check_errors(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     vq = validated_queries(spark, folder)
     return scoring.query_check_errors(scoring.score_query_points(vq, t.saved_models), vq)
 
 
+QUERY_CHECK_ERRORS_SQL = """
+WITH v AS (""" + QUERY_POINT_VALIDATION_SQL + """),
+p AS (""" + SCORE_QUERY_POINTS_SQL + """),
+j AS (SELECT v.surface_id, v.z - p.prediction AS e, v.outside
+      FROM v JOIN p ON p.query_id = v.query_id
+      WHERE p.prediction IS NOT NULL AND isfinite(v.z))
+SELECT surface_id, count(*) AS n_checked, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
+       count(*) FILTER (WHERE outside) AS n_outside,
+       sqrt(avg(e * e) FILTER (WHERE NOT outside)) AS rmse_inside
+FROM j GROUP BY surface_id
+"""
+
+
 def surface_fit_report(spark: SparkSession, folder: str) -> DataFrame:
     """One overview row per surface: samples, current model, its error, query load."""
     from gaussfit.operators import models as model_ops

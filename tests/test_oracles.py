@@ -35,6 +35,12 @@ CASES = {
     "query_coverage": (scoring.query_coverage, scoring.QUERY_COVERAGE_SQL),
     "training_residuals": (scoring.training_residuals, scoring.TRAINING_RESIDUALS_SQL),
     "model_error_stats": (scoring.model_error_stats, scoring.MODEL_ERROR_STATS_SQL),
+    "unit_widths": (models.unit_widths, models.UNIT_WIDTHS_SQL),
+    "lloyd_step": (models.lloyd_step, models.LLOYD_STEP_SQL),
+    "residual_outliers": (scoring.residual_outliers, scoring.RESIDUAL_OUTLIERS_SQL),
+    "query_check_errors": (scoring.query_check_errors, scoring.QUERY_CHECK_ERRORS_SQL),
+    "compare_model_versions": (scoring.compare_model_versions, scoring.COMPARE_MODEL_VERSIONS_SQL),
+    "asof_score_queries": (scoring.asof_score_queries, scoring.ASOF_SCORE_QUERIES_SQL),
 }
 
 
