@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaussfit.operators import queries, scoring
-from gaussfit.plans.curation import CLEAN_SAMPLE_POINTS_SQL, clean_points
-from gaussfit.plans.models import CURRENT_UNITS_SQL, VALID_MODELS_SQL
+from gaussfit.plans.curation import CLEAN_SAMPLE_POINTS_SQL, SURFACE_EXTENTS_SQL, clean_points
+from gaussfit.plans.models import CURRENT_UNITS_SQL, SELECT_LATEST_MODEL_SQL, VALID_MODELS_SQL
 from gaussfit.sources.tables import Tables
 
 
@@ -133,11 +133,48 @@ def residual_grid(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.residual_grid(res)
 
 
+# Cells of a 16 x 16 grid over the box of each surface's curated points; the
+# upper edge belongs to the last cell and a flat side has a single cell.
+RESIDUAL_GRID_SQL = """
+WITH t AS (""" + TRAINING_RESIDUALS_SQL + """),
+clean AS (""" + CLEAN_SAMPLE_POINTS_SQL + """),
+box AS (SELECT surface_id, min(x) AS x_min, max(x) AS x_max, min(y) AS y_min, max(y) AS y_max
+        FROM clean GROUP BY surface_id),
+cells AS (
+  SELECT c.surface_id, t.model_id, t.residual,
+    CASE WHEN b.x_max = b.x_min THEN 0
+         ELSE least(15, CAST(floor(16.0 * (c.x - b.x_min) / (b.x_max - b.x_min)) AS INTEGER)) END AS ix,
+    CASE WHEN b.y_max = b.y_min THEN 0
+         ELSE least(15, CAST(floor(16.0 * (c.y - b.y_min) / (b.y_max - b.y_min)) AS INTEGER)) END AS iy
+  FROM t JOIN clean c ON c.point_id = t.point_id JOIN box b ON b.surface_id = c.surface_id)
+SELECT surface_id, ix, iy, any_value(model_id) AS model_id, count(*) AS n_points,
+       sqrt(avg(residual * residual)) AS rmse, avg(residual) AS mean_residual
+FROM cells GROUP BY surface_id, ix, iy
+"""
+
+
 def grid_resample(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return scoring.grid_resample(clean_points(spark, folder), t.saved_models)
 
 
+# The current model on a 21 x 21 lattice spanning the box of the curated points.
+GRID_RESAMPLE_SQL = CURRENT_UNITS_SQL + """
+, box AS (SELECT surface_id, min(x) AS x_min, max(x) AS x_max, min(y) AS y_min, max(y) AS y_max
+          FROM clean GROUP BY surface_id),
+lattice AS (
+  SELECT b.surface_id, m.model_id, m.intercept, CAST(ri.i AS INTEGER) AS i, CAST(rj.j AS INTEGER) AS j,
+         b.x_min + ri.i * (b.x_max - b.x_min) / 20 AS x, b.y_min + rj.j * (b.y_max - b.y_min) / 20 AS y
+  FROM box b JOIN current m ON m.surface_id = b.surface_id, range(21) ri(i), range(21) rj(j))
+SELECT l.surface_id, l.i, l.j, l.x, l.y, l.model_id,
+       any_value(l.intercept)
+         + sum(u.w * exp(-((l.x - u.cx) * (l.x - u.cx) + (l.y - u.cy) * (l.y - u.cy)) / (u.s * u.s)))
+         AS prediction
+FROM lattice l JOIN units u ON u.model_id = l.model_id
+GROUP BY l.surface_id, l.i, l.j, l.x, l.y, l.model_id
+"""
+
+
 def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return scoring.compare_model_versions(clean_points(spark, folder), t.saved_models)
@@ -233,3 +270,25 @@ def surface_fit_report(spark: SparkSession, folder: str) -> DataFrame:
         .select("surface_id", "code", "raw_rows", "clean_points", "locations", "model_id", "rmse",
                 "queries", "queries_outside")
     )
+
+
+SURFACE_FIT_REPORT_SQL = """
+WITH raw AS (SELECT surface_id, count(*) AS raw_rows FROM (SELECT DISTINCT * FROM sample_points)
+             GROUP BY surface_id),
+ext AS (""" + SURFACE_EXTENTS_SQL + """),
+latest AS (""" + SELECT_LATEST_MODEL_SQL + """),
+err AS (""" + MODEL_ERROR_STATS_SQL + """),
+qv AS (""" + QUERY_POINT_VALIDATION_SQL + """),
+qs AS (SELECT surface_id, count(*) AS queries, count(*) FILTER (WHERE outside) AS queries_outside
+       FROM qv GROUP BY surface_id)
+SELECT s.surface_id, s.code, coalesce(raw.raw_rows, 0) AS raw_rows,
+       coalesce(ext.n_points, 0) AS clean_points, coalesce(ext.n_locations, 0) AS locations,
+       latest.model_id, err.rmse, coalesce(qs.queries, 0) AS queries,
+       coalesce(qs.queries_outside, 0) AS queries_outside
+FROM surfaces s
+LEFT JOIN raw ON raw.surface_id = s.surface_id
+LEFT JOIN ext ON ext.surface_id = s.surface_id
+LEFT JOIN latest ON latest.surface_id = s.surface_id
+LEFT JOIN err ON err.model_id = latest.model_id
+LEFT JOIN qs ON qs.surface_id = s.surface_id
+"""

@@ -41,6 +41,9 @@ CASES = {
     "query_check_errors": (scoring.query_check_errors, scoring.QUERY_CHECK_ERRORS_SQL),
     "compare_model_versions": (scoring.compare_model_versions, scoring.COMPARE_MODEL_VERSIONS_SQL),
     "asof_score_queries": (scoring.asof_score_queries, scoring.ASOF_SCORE_QUERIES_SQL),
+    "residual_grid": (scoring.residual_grid, scoring.RESIDUAL_GRID_SQL),
+    "grid_resample": (scoring.grid_resample, scoring.GRID_RESAMPLE_SQL),
+    "surface_fit_report": (scoring.surface_fit_report, scoring.SURFACE_FIT_REPORT_SQL),
 }
 
 
