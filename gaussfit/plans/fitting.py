@@ -228,6 +228,63 @@ def kmeans_centers(spark: SparkSession, folder: str) -> DataFrame:
                                       "center_x double, center_y double")
 
 
+START_QUALITY_RUNS = 5
+
+
+def kmeans_centers_cost(spark: SparkSession, folder: str,
+                        runs: int = START_QUALITY_RUNS) -> DataFrame:
+    """Each surface's k-means cost at its requested seed beside the best of several seeds.
+
+    The surface's newest valid request fixes k and the seed; the requested
+    seed and the ``runs - 1`` seeds after it cluster the curated points
+    independently.  Every run of every surface is one group of the shared
+    k-means passes (key ``surface * runs + run``), so the rows are read
+    ``runs`` times per pass but no surface is clustered on its own.  A
+    ``cost_ratio`` near 1 says the requested start clustered as well as the
+    best run; a large one flags a surface whose fit may be improved by
+    another seed.
+    """
+    from gaussfit.operators.fitting import cluster_by_group
+    from gaussfit.operators.kmeans import kmeans_groups
+
+    if runs < 1:
+        raise ValueError(f"runs must be at least 1, got {runs}")
+    t = Tables(spark, folder)
+    with cached(clean_points(spark, folder)) as clean:
+        chosen = requests.newest_valid_requests(
+            requests.validate_fit_requests(t.fit_requests, t.surfaces, clean))
+        specs, request_of = _request_specs(chosen)
+        base = surface_rows(clean.join(chosen.select("surface_id"), "surface_id", "left_semi"))
+        per_run = (base.select("key", "features", F.explode(F.sequence(F.lit(0), F.lit(runs - 1)))
+                               .alias("run"))
+                   .select((F.col("key") * runs + F.col("run")).alias("key"), "features"))
+        rows = cluster_by_group(per_run, "key", "features").persist()
+        try:
+            params = {g * runs + r: (s.k, s.seed + r) for g, s in specs.items() for r in range(runs)}
+            centres = kmeans_groups(rows, params, "key", "features")
+            costs = (batched.nearest_centre(rows, centres, "key", ["features"])
+                     .groupBy("key").agg(F.sum("d2").alias("cost"), F.count(F.lit(1)).alias("n"))
+                     .collect())
+        finally:
+            rows.unpersist()
+    by_surface: dict = {}
+    for r in costs:
+        g, run = divmod(int(r["key"]), runs)
+        by_surface.setdefault(g, {})[run] = (float(r["cost"]), int(r["n"]))
+    out = []
+    for g, found in sorted(by_surface.items()):
+        spec = specs[g]
+        cost, n = found[0]
+        best_run = min(found, key=lambda run: (found[run][0], run))
+        best = found[best_run][0]
+        ratio = cost / best if best > 0 else 1.0
+        out.append((g, request_of[g], spec.k, spec.seed, len(centres[g * runs]), n, cost,
+                    best, spec.seed + best_run, ratio))
+    return spark.createDataFrame(
+        out, "surface_id long, request_id long, num_units int, seed long, units int, "
+             "n_points long, cost double, best_cost double, best_seed long, cost_ratio double")
+
+
 def fixed_center_fit(spark: SparkSession, folder: str, alpha: float = PROGRAM_WIDTH) -> DataFrame:
     """Every surface fitted with nine lattice centres over its bounding box."""
     with cached(clean_points(spark, folder)) as clean:

@@ -228,3 +228,32 @@ def test_model_copy_keeps_uid_params_and_units(spark):
     c = m.copy({m.predictionCol: "f"})
     assert c.uid == m.uid and c.getPredictionCol() == "f" and m.getPredictionCol() == "prediction"
     assert c.getCoefficients() == m.getCoefficients() and c.getWidthFactor() == 3.0
+
+
+def test_start_quality_run_zero_is_the_requested_clustering(spark, data_dir):
+    import os
+
+    import duckdb
+
+    from gaussfit.plans import curation, fitting
+
+    folder = os.path.join(data_dir, "odd")
+    report = {r.surface_id: r for r in fitting.kmeans_centers_cost(spark, folder, runs=3).collect()}
+    centres: dict = {}
+    for r in fitting.kmeans_centers(spark, folder).collect():
+        centres.setdefault(r.surface_id, []).append((r.unit_id, r.center_x, r.center_y))
+    assert set(report) == set(centres)
+    con = duckdb.connect()
+    for t in ("surfaces", "sample_points"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    pts: dict = {}
+    for sid, x, y in con.execute(f"SELECT surface_id, x, y FROM ({curation.CLEAN_SAMPLE_POINTS_SQL})").fetchall():
+        pts.setdefault(sid, []).append((x, y))
+    for sid, r in report.items():
+        X = np.array(pts[sid])
+        C = np.array([c[1:] for c in sorted(centres[sid])])
+        cost = ((X[:, None] - C[None]) ** 2).sum(-1).min(1).sum()
+        assert r.n_points == len(X) and r.units == len(C) <= r.num_units
+        assert r.cost == pytest.approx(cost, rel=1e-6, abs=1e-12)
+        assert r.best_cost <= r.cost and r.cost_ratio >= 1.0
+        assert r.seed <= r.best_seed < r.seed + 3
