@@ -54,52 +54,71 @@ def _chunks(table: dict, limit: int):
     yield chunk
 
 
-def _run(df: DataFrame, table: dict, key_col: str, fn, schema, limit: int) -> DataFrame:
+def release(held: list) -> None:
+    """Drops the executors' copies of the broadcasts in ``held`` and empties it.
+
+    Iterative jobs broadcast new model tables every pass; releasing each
+    pass's tables once its action has run keeps executor memory flat.  The
+    driver keeps its copy, so a plan that reads them again still works.
+    """
+    while held:
+        held.pop().unpersist(blocking=False)
+
+
+def _run(df: DataFrame, table: dict, key_col: str, fn, schema, limit: int,
+         held: list | None = None) -> DataFrame:
     spark = df.sparkSession
+
+    def broadcast(value):
+        bc = spark.sparkContext.broadcast(value)
+        if held is not None:
+            held.append(bc)
+        return bc
+
     chunks = list(_chunks(table, limit))
     if len(chunks) == 1:
-        bc = spark.sparkContext.broadcast(chunks[0])
+        bc = broadcast(chunks[0])
         return df.mapInArrow(functools.partial(fn, models=bc), schema)
     parts = []
     for chunk in chunks:
-        bc = spark.sparkContext.broadcast(chunk)
+        bc = broadcast(chunk)
         rows = df.where(F.col(key_col).isin(list(chunk.keys())))
         parts.append(rows.mapInArrow(functools.partial(fn, models=bc), schema))
-    bc = spark.sparkContext.broadcast({})
+    bc = broadcast({})
     rest = df.where(~F.col(key_col).isin(list(table.keys())) | F.col(key_col).isNull())
     parts.append(rest.mapInArrow(functools.partial(fn, models=bc), schema))
     return functools.reduce(DataFrame.unionByName, parts)
 
 
 def nearest_centre(df: DataFrame, centres: dict, key_col: str, feature_cols: list[str],
-                   limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+                   limit: int = MAX_BROADCAST_BYTES, held: list | None = None) -> DataFrame:
     """Appends ``unit`` (int, nearest centre of the row's key) and ``d2``."""
     schema = T.StructType(df.schema.fields + [
         T.StructField("unit", T.IntegerType()), T.StructField("d2", T.DoubleType())])
     fn = functools.partial(kernels.nearest_batches, key_col=key_col, feature_cols=feature_cols)
-    return _run(df, centres, key_col, fn, schema, limit)
+    return _run(df, centres, key_col, fn, schema, limit, held)
 
 
 def centroid_partials(df: DataFrame, centres: dict, key_col: str, feature_col: str, dim: int,
-                      limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+                      limit: int = MAX_BROADCAST_BYTES, held: list | None = None) -> DataFrame:
     """The per-task rows of :func:`centroid_stats`, before they are merged."""
     fields = [T.StructField("key", T.LongType()), T.StructField("unit", T.IntegerType()),
               T.StructField("n", T.LongType()), T.StructField("d2", T.DoubleType())]
     for prefix in ("s", "lo", "hi"):
         fields += [T.StructField(f"{prefix}{t}", T.DoubleType()) for t in range(dim)]
     fn = functools.partial(kernels.centroid_batches, key_col=key_col, feature_cols=[feature_col])
-    return _run(df, centres, key_col, fn, T.StructType(fields), limit)
+    return _run(df, centres, key_col, fn, T.StructType(fields), limit, held)
 
 
 def centroid_stats(df: DataFrame, centres: dict, key_col: str, feature_col: str, dim: int,
-                   limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+                   limit: int = MAX_BROADCAST_BYTES, held: list | None = None) -> DataFrame:
     """Per (key, nearest unit): member count ``n``, summed squared distance
     ``d2``, and per coordinate ``t`` the sum ``s<t>``, minimum ``lo<t>`` and
     maximum ``hi<t>``.
 
     Tasks pre-aggregate, so only O(k * d) partials per task are shuffled.
     """
-    partial = centroid_partials(df, centres, key_col, feature_col, dim, limit)
+    partial = centroid_partials(df, centres, key_col, feature_col, dim, limit, held)
     aggs = [F.sum("n").alias("n"), F.sum("d2").alias("d2")]
     aggs += [F.sum(f"s{t}").alias(f"s{t}") for t in range(dim)]
     aggs += [F.min(f"lo{t}").alias(f"lo{t}") for t in range(dim)]
@@ -176,7 +195,8 @@ R_SCHEMA = T.StructType([
 
 
 def least_squares(df: DataFrame, models: dict, key_col: str, feature_cols: list[str],
-                  label_col: str, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+                  label_col: str, limit: int = MAX_BROADCAST_BYTES,
+                  held: list | None = None) -> DataFrame:
     """Minimum-norm weights (through the origin) of every model, by TSQR.
 
     Each task folds its rows into one (k+1) x (k+1) R factor per model; the
@@ -188,7 +208,7 @@ def least_squares(df: DataFrame, models: dict, key_col: str, feature_cols: list[
 
     fn = functools.partial(kernels.qr_batches, key_col=key_col, feature_cols=feature_cols,
                            label_col=label_col)
-    factors = _run(df, models, key_col, fn, R_SCHEMA, limit)
+    factors = _run(df, models, key_col, fn, R_SCHEMA, limit, held)
     buckets = max(1, int(math.ceil(math.sqrt(max(df.rdd.getNumPartitions(), 1)))))
     merged = (factors.withColumn("bucket", F.pmod(F.col("part"), F.lit(buckets)))
               .groupBy("model_key", "bucket").applyInPandas(

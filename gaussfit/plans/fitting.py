@@ -259,14 +259,16 @@ def kmeans_centers_cost(spark: SparkSession, folder: str,
                                .alias("run"))
                    .select((F.col("key") * runs + F.col("run")).alias("key"), "features"))
         rows = cluster_by_group(per_run, "key", "features").persist()
+        held: list = []
         try:
             params = {g * runs + r: (s.k, s.seed + r) for g, s in specs.items() for r in range(runs)}
             centres = kmeans_groups(rows, params, "key", "features")
-            costs = (batched.nearest_centre(rows, centres, "key", ["features"])
+            costs = (batched.nearest_centre(rows, centres, "key", ["features"], held=held)
                      .groupBy("key").agg(F.sum("d2").alias("cost"), F.count(F.lit(1)).alias("n"))
                      .collect())
         finally:
             rows.unpersist()
+            batched.release(held)
     by_surface: dict = {}
     for r in costs:
         g, run = divmod(int(r["key"]), runs)

@@ -134,3 +134,15 @@ def test_truncated_grid_skips_far_units_within_bound():
     exact = np.exp(-sq_dists(X, C) / s ** 2) @ w
     got = truncated_sums(X, C, 1 / s ** 2, w, 30.0)
     assert np.abs(got - exact).max() <= np.exp(-30) * np.abs(w).sum()
+
+
+def test_release_drops_every_held_broadcast(spark):
+    df = spark.createDataFrame([(0, [0.0, 0.0]), (0, [3.0, 4.0])], "key long, features array<double>")
+    held: list = []
+    near = batched.nearest_centre(df, {0: np.array([[0.0, 0.0]])}, "key", ["features"], held=held)
+    assert sorted(r.d2 for r in near.collect()) == [0.0, 25.0]
+    assert len(held) == 1
+    batched.release(held)
+    assert held == []
+    # the driver keeps its copy: the same plan still runs after release
+    assert sorted(r.d2 for r in near.collect()) == [0.0, 25.0]
