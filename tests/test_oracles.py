@@ -44,6 +44,9 @@ CASES = {
     "residual_grid": (scoring.residual_grid, scoring.RESIDUAL_GRID_SQL),
     "grid_resample": (scoring.grid_resample, scoring.GRID_RESAMPLE_SQL),
     "surface_fit_report": (scoring.surface_fit_report, scoring.SURFACE_FIT_REPORT_SQL),
+    "read_training_points": (files.read_training_points, files.READ_TRAINING_POINTS_SQL),
+    "read_query_points": (files.read_query_points, files.READ_QUERY_POINTS_SQL),
+    "point_line_quarantine": (files.point_line_quarantine, files.POINT_LINE_QUARANTINE_SQL),
 }
 
 
