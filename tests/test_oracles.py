@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from gaussfit.plans import curation, files, fitting, models, scoring
+from gaussfit.plans import curation, files, fitting, models, scoring, streams
 
 TABLES = ["surfaces", "sample_points", "query_points", "point_lines", "fit_requests",
           "saved_models", "point_changes", "orders"]
@@ -47,6 +47,11 @@ CASES = {
     "read_training_points": (files.read_training_points, files.READ_TRAINING_POINTS_SQL),
     "read_query_points": (files.read_query_points, files.READ_QUERY_POINTS_SQL),
     "point_line_quarantine": (files.point_line_quarantine, files.POINT_LINE_QUARANTINE_SQL),
+    # a stream's final table is its batch counterpart's
+    "stream_ingest_samples": (streams.stream_ingest_samples, curation.CLEAN_SAMPLE_POINTS_SQL),
+    "stream_point_changes": (streams.stream_point_changes, files.MERGE_POINT_CHANGES_SQL),
+    "stream_score_queries": (streams.stream_score_queries, scoring.ASOF_SCORE_QUERIES_SQL),
+    "stream_daily_intake": (streams.stream_daily_intake, streams.STREAM_DAILY_INTAKE_SQL),
 }
 
 
