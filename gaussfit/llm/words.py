@@ -37,7 +37,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     """Every maximal run of non-blank bytes in texts laid end to end.
 
     Returns the words' 64-bit hashes, their start bytes, and for each text (and
-    the end) the number of words before it.  Equal words have equal hashes.
+    the end) the number of words before it.  Equal words have equal hashes; a
+    word never runs from one text into the next.
     """
     inside = ~blanks[data]
     first = inside.copy()
@@ -59,3 +60,19 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
         hashes[done:upto] = np.add.reduceat(values, own)
         done = upto
     return mix(hashes), starts, np.searchsorted(starts, offsets)
+
+
+def beginnings(data: np.ndarray, starts: np.ndarray, size: int,
+               blanks: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first ``size`` bytes of the words at ``starts`` that are that long.
+
+    Returns the hashes and the places of their words in ``starts``.
+    """
+    long_enough = np.flatnonzero(starts + size <= len(data))
+    own = starts[long_enough]
+    total, whole = np.zeros(len(own), np.uint64), np.ones(len(own), bool)
+    for k in range(size):
+        letters = data[own + k]
+        whole &= ~blanks[letters]
+        total += _BYTE[letters] * _PLACE[k]
+    return mix(total[whole] + np.uint64(size)), long_enough[whole]
