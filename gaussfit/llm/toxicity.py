@@ -147,49 +147,46 @@ class Voters:
 
 @dataclass
 class LabelModel:
-    """How voters fire on toxic and clean text, fitted to counts of vote patterns."""
+    """How voters fire on toxic and clean text, fitted to counts of vote patterns.
+
+    A voter that stays silent says nothing.  Voters that fire together share
+    their weight as far as they are correlated within the classes, so that two
+    views of one word do not count as two witnesses.
+    """
 
     prior: float
     toxic: np.ndarray
     clean: np.ndarray
-    discount: np.ndarray
-
-    @staticmethod
-    def _posterior(votes, prior, toxic, clean, discount):
-        fired = np.log(toxic / clean) * discount
-        silent = np.log((1 - toxic) / (1 - clean)) * discount
-        odds = np.log(prior / (1 - prior)) + votes @ fired + (1 - votes) @ silent
-        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    related: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a document with these votes (a row of 0 and 1 each) is toxic."""
-        return self._posterior(votes, self.prior, self.toxic, self.clean, self.discount)
+        weight = votes / (1 + votes @ self.related)
+        odds = np.log(self.prior / (1 - self.prior)) + weight @ np.log(self.toxic / self.clean)
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 50) -> LabelModel:
         """Expectation-maximisation over distinct vote patterns.
 
-        ``known`` is 0 or 1 where the patterns are of labelled documents, else NaN.
-        Voters that fire together more often than the truth explains share their
-        weight: each is divided by one plus its correlations within the classes.
+        ``known`` is 0 or 1 where the patterns are of labelled documents, else
+        NaN.  Labelled documents alone give the first estimate.
         """
         labelled = ~np.isnan(known)
-        share = (counts[labelled] @ known[labelled] + 1) / (counts[labelled].sum() + 4)
-        belief = np.where(labelled, known, share)
-        first = labelled if labelled.any() else np.ones_like(labelled)
-        weight = np.where(first, counts, 0.0)
+        belief = np.where(labelled, known, (votes.sum(axis=1) > 1) * 0.9 + 0.05)
+        weight = np.where(labelled, counts, 0.0) if labelled.any() else counts.astype(float)
         for _ in range(rounds):
-            parts, within = [], np.zeros((votes.shape[1],) * 2)
+            rates, within = [], np.zeros((votes.shape[1],) * 2)
             for q in (belief, 1 - belief):
                 w = weight * q
-                rate = (w @ votes + 0.05) / (w.sum() + 1)
-                spread = (votes - rate) * w[:, None]
-                within += spread.T @ (votes - rate)
-                parts.append(np.clip(rate, 1e-5, 1 - 1e-5))
+                # one more document, on which voters fire at their overall rate, keeps rates off 0
+                rate = (w @ votes + weight @ votes / max(weight.sum(), 1)) / (w.sum() + 1)
+                within += ((votes - rate) * w[:, None]).T @ (votes - rate)
+                rates.append(np.clip(rate, 1e-5, 1 - 1e-5))
             scale = np.sqrt(np.maximum(np.diag(within), 1e-9))
             related = np.clip(within / np.outer(scale, scale), 0, 1)
             np.fill_diagonal(related, 0)
-            model = cls(float(np.clip(weight @ belief / weight.sum(), 1e-4, 0.9)), *parts, 1 / (1 + related.sum(axis=1)))
+            model = cls(float(np.clip(weight @ belief / max(weight.sum(), 1), 1e-4, 0.9)), *rates, related)
             weight = counts.astype(float)
             renewed = np.where(labelled, known, model.posterior(votes))
             if np.abs(renewed - belief).max() < 1e-6:
