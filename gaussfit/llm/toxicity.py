@@ -14,6 +14,7 @@ Only counts of vote patterns reach the Spark driver: at most ``2 ** voters`` row
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +40,8 @@ ADDRESS = ("you", "your", "youre", "u", "du", "ihr", "tu", "toi", "vous", "usted
 MAX_LABELLED, MAX_TRAINED = 12_000, 20_000
 #: Word forms kept from the labelled documents.
 MAX_FORMS = 400
+#: Word forms among which those are chosen.
+MAX_CANDIDATES = 3000
 #: Beginnings of words that count as word forms, in bytes.
 BEGINNINGS = (4, 5, 6)
 #: Voters over learned word forms, by the words' first bytes.
@@ -66,11 +69,42 @@ def _forms(data: np.ndarray, offsets: np.ndarray):
         yield found.view(np.int64), text[places], group[places]
 
 
+def _gain(toxic, clean, base: float):
+    """Evidence that toxic text uses a form more than chance explains, as a log-likelihood ratio; 0 if it doesn't."""
+    n = toxic + clean
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = toxic * np.log(toxic / (n * base)) + np.where(clean > 0, clean * np.log(clean / (n * (1 - base))), 0)
+    return np.where((toxic >= 4 * clean) & (toxic > 4 * base * n), np.nan_to_num(gain), 0)
+
+
+def choose_forms(toxic: np.ndarray, clean: np.ndarray, base: float, least: float, most: int = MAX_FORMS,
+                 covers: int = 3) -> list[int]:
+    """The rows of ``toxic`` (forms x toxic documents) that together explain the toxic documents.
+
+    Takes the strongest form again and again; a document that ``covers`` chosen
+    forms explain no longer counts.  So the words that copies of one toxic
+    document share by chance add nothing to the insult in it.
+    """
+    left, chosen = np.full(toxic.shape[1], covers), []
+    open_rows = np.ones(len(clean), bool)
+    while len(chosen) < most:
+        gain = np.where(open_rows, _gain(toxic @ (left > 0).astype(np.float32), clean, base), 0)
+        best = int(gain.argmax()) if len(gain) else 0
+        if not len(gain) or gain[best] < least:
+            break
+        chosen.append(best)
+        open_rows[best] = False
+        left[toxic[best] > 0] -= 1
+    return chosen
+
+
 def learned_forms(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
-                  max_forms: int = MAX_FORMS) -> list[tuple[int, int]]:
-    """Word forms that labelled toxic documents share and clean ones lack, as ``(hash, voter)``.
+                  max_forms: int = MAX_FORMS) -> tuple[list[tuple[int, int]], set[int]]:
+    """Word forms that labelled toxic documents share and clean ones lack, as ``(hash, voter)``; and misleading insults.
 
-    Reads at most ``max_labelled`` labelled documents, chosen by a hash of their ids.
+    Reads at most ``max_labelled`` labelled documents, chosen by a hash of their
+    ids, and looks closer at the ``MAX_CANDIDATES`` strongest forms.  An insult of
+    the general list misleads if clean documents use it as much as toxic ones.
     """
     sample = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").orderBy(
         F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled)
@@ -78,23 +112,36 @@ def learned_forms(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     def work(batches):
         for batch, data, offsets in corpus.text_slices(batches):
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             seen = [np.unique(np.stack([h, t, g]), axis=1) for h, t, g in _forms(words.lower_ascii(data), offsets)]
             forms, text, group = np.concatenate(seen, axis=1)
-            forms, first, place = np.unique(forms, return_index=True, return_inverse=True)
-            on = np.bincount(place, toxic[text], len(forms)).astype(np.int64)
+            order = np.lexsort((text, ~toxic[text], forms))  # by form, its toxic documents first
+            text = text[order]
+            forms, first, counts = np.unique(forms[order], return_index=True, return_counts=True)
+            on = np.add.reduceat(toxic[text].astype(np.int64), first) if len(first) else counts
+            own = ids[text[toxic[text]]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(forms), pa.array(group[first]), pa.array(on), pa.array(np.bincount(place) - on)],
-                ["form", "voter", "toxic", "clean"])
-
-    counts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").mapInArrow(
-        work, "form long, voter long, toxic long, clean long").groupBy("form").agg(
-        F.min("voter").alias("voter"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+                [pa.array(forms), pa.array(group[order][first]), corpus.ragged(own, np.append(0, np.cumsum(on)), pa.int64()),
+                 pa.array(counts - on)], ["form", "voter", "toxic", "clean"])
+
+    counts = written(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
+        "doc_id", "text", "toxic").mapInArrow(work, "form long, voter long, toxic array<long>, clean long").groupBy("form").agg(
+        F.min("voter").alias("voter"), F.flatten(F.collect_list("toxic")).alias("toxic"), F.sum("clean").alias("clean")),
+        "word-forms")
+    n = F.size("toxic")
+    insults = counts.where(F.col("form").isin(list(map(_hash, INSULTS)))).select("form", n.alias("n"), "clean").collect()
+    misleading = {r["form"] for r in insults if r["clean"] > r["n"]}
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    ratio = (totals.get(0, 0) + 1) / (totals.get(1, 0) + 1)
-    weight = F.log((F.col("toxic") + 0.1) / (F.col("clean") + 0.1) * ratio)
-    rows = counts.where("toxic >= 3").withColumn("weight", weight).where("weight > 3").orderBy(
-        F.desc(F.col("weight") * F.sqrt("toxic")), "form").limit(max_forms).collect()
-    return [(r["form"], r["voter"]) for r in rows]
+    base = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
+    candidates = counts.where((n >= 3) & (n >= 4 * F.col("clean")))
+    rows = candidates.orderBy(F.desc(n - 4 * F.col("clean")), "form").limit(MAX_CANDIDATES).collect()
+    place = {doc: i for i, doc in enumerate(sorted({d for r in rows for d in r["toxic"]}))}
+    shared = np.zeros((len(rows), len(place)), np.float32)
+    for i, row in enumerate(rows):
+        shared[i, [place[d] for d in row["toxic"]]] = 1
+    # with so many forms to choose from, chance alone makes some look good
+    chosen = choose_forms(shared, np.array([r["clean"] for r in rows], float), base, math.log(candidates.count() + 20), max_forms)
+    return [(rows[i]["form"], rows[i]["voter"]) for i in chosen], misleading
 
 
 @dataclass
@@ -102,13 +149,14 @@ class Voters:
     """The lexicons, and how their finds become votes and features of a document."""
 
     forms: list[tuple[int, int]]
+    misleading: set[int]
 
     def __post_init__(self):
-        insults = [(h, FORM_VOTERS + i % 2) for i, h in enumerate(map(_hash, INSULTS))]
+        insults = [(h, FORM_VOTERS + i % 2) for i, h in enumerate(map(_hash, INSULTS)) if h not in self.misleading]
         known = dict(self.forms) | dict(insults)
         self.hashes = np.array(sorted(known), np.int64)
         self.voters = np.array([known[h] for h in self.hashes.tolist()], np.int64)
-        self.count = FORM_VOTERS + 2 + 3
+        self.count = FORM_VOTERS + 2 + 4
 
     def finds(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``votes`` (a bit for each voter) and ``found`` (places of the forms in the lexicon)."""
@@ -119,24 +167,25 @@ class Voters:
 
         def work(batches):
             for batch, data, offsets in corpus.text_slices(batches):
-                texts, places = [], []
+                texts, places, hits = [], [], np.zeros(batch.num_rows, np.int64)
                 for k, (own, text, _) in enumerate(_forms(words.lower_ascii(data), offsets)):
                     maybe = np.flatnonzero(near[own & 0xFFFF])
                     at = np.minimum(np.searchsorted(hashes, own[maybe]), len(hashes) - 1)
                     hit = hashes[at] == own[maybe]
                     texts.append(text[maybe[hit]])
                     places.append(at[hit])
+                    hits += np.bincount(text[maybe[hit]], minlength=batch.num_rows)
                     if not k:
                         after = maybe[hit][maybe[hit] > 0] - 1
                         spoken = text[after][np.isin(own[after], address) & (text[after] == text[after + 1])]
-                        hits = np.bincount(text[maybe[hit]], minlength=batch.num_rows)
                 text, place = np.unique(np.stack([np.concatenate(texts), np.concatenate(places)]), axis=1)
                 votes = np.zeros(batch.num_rows, np.int64)
                 np.bitwise_or.at(votes, text, 1 << voters[place])
                 votes[spoken] |= 1 << base  # an insult right after a form of address
-                votes[hits >= 3] |= 1 << base + 1  # several insults
+                votes[hits >= 8] |= 1 << base + 1  # many finds
                 upper = np.add.reduceat(np.append((data >= 65) & (data <= 90), False).astype(np.int64), offsets[:-1])
                 votes[(2 * upper > np.diff(offsets)) & (np.diff(offsets) > 0)] |= 1 << base + 2  # mostly capitals
+                votes[hits == 0] |= 1 << base + 3  # nothing that any lexicon knows
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(votes),
                      corpus.ragged(place, np.searchsorted(text, np.arange(batch.num_rows + 1)), pa.int32())],
@@ -175,6 +224,7 @@ class LabelModel:
         labelled = ~np.isnan(known)
         belief = np.where(labelled, known, (votes.sum(axis=1) > 1) * 0.9 + 0.05)
         weight = np.where(labelled, counts, 0.0) if labelled.any() else counts.astype(float)
+        prior = float(np.clip(weight @ belief / weight.sum(), 1e-3, 0.9)) if labelled.any() else None
         for _ in range(rounds):
             rates, within = [], np.zeros((votes.shape[1],) * 2)
             for q in (belief, 1 - belief):
@@ -186,7 +236,7 @@ class LabelModel:
             scale = np.sqrt(np.maximum(np.diag(within), 1e-9))
             related = np.clip(within / np.outer(scale, scale), 0, 1)
             np.fill_diagonal(related, 0)
-            model = cls(float(np.clip(weight @ belief / max(weight.sum(), 1), 1e-4, 0.9)), *rates, related)
+            model = cls(prior or float(np.clip(weight @ belief / max(weight.sum(), 1), 1e-4, 0.9)), *rates, related)
             weight = counts.astype(float)
             renewed = np.where(labelled, known, model.posterior(votes))
             if np.abs(renewed - belief).max() < 1e-6:
@@ -235,7 +285,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, th
     labels = labels.where(learn) if learn is not None else labels
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic"))
-    voters = Voters(learned_forms(docs, labels, max_labelled))
+    voters = Voters(*learned_forms(docs, labels, max_labelled))
     finds = written(voters.finds(docs), "votes")
     patterns = finds.join(labels, "doc_id", "left").groupBy("votes", "toxic").count().toPandas()
     if patterns.empty:
