@@ -50,6 +50,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
     return levelled.select("source", "source_size", F.least("limit", common * F.col("weight")).alias("target"))
 
 
+def _same_source():
+    return F.col("d.source").eqNullSafe(F.col("b.source"))
+
+
 def _hash(seed: int):
     return F.xxhash64(F.lit(seed), "d.doc_id")
 
@@ -70,14 +74,14 @@ def _thresholds(sizes: DataFrame, weights: Sequence[float], max_repeats: int) ->
         buckets = rest.groupBy("source", prefix.alias("prefix")).agg(F.sum("size").alias("size"))
         running = Window.partitionBy("source").orderBy("prefix")
         buckets = buckets.withColumn("upto", F.sum("size").over(running))
-        edge = buckets.alias("d").join(open_budgets.alias("b"), _SAME).where("d.upto > b.budget").groupBy(
+        edge = buckets.alias("d").join(open_budgets.alias("b"), _same_source()).where("d.upto > b.budget").groupBy(
             "b.source", "b.budget").agg(F.min(F.struct("d.prefix", "d.upto", "d.size")).alias("edge"))
         open_budgets = written(edge.select(
             "source", (F.col("budget") - F.col("edge.upto") + F.col("edge.size")).alias("budget"),
             F.col("edge.prefix").alias("prefix"), F.col("edge.size").alias("size")), "thresholds")
         if level < LEVELS:
             rest = rest.alias("d").join(
-                open_budgets.alias("b"), _SAME & (prefix == F.col("b.prefix"))).select("d.source", "d.size", "d.hash")
+                open_budgets.alias("b"), _same_source() & (prefix == F.col("b.prefix"))).select("d.source", "d.size", "d.hash")
     # the last bucket is in when that brings the total nearer to the target
     limit = F.col("prefix") + F.when(F.col("size") <= 2 * F.col("budget"), 1).otherwise(0)
     limits = open_budgets.select("source", limit.alias("limit"))
@@ -91,9 +95,6 @@ def _sizes(docs: DataFrame, seed: int) -> DataFrame:
     return written(docs.alias("d").select("doc_id", "source", size.alias("size"), _hash(seed).alias("hash")), "sizes")
 
 
-_SAME = F.col("d.source").eqNullSafe(F.col("b.source"))
-
-
 def _times(hashed):
     """How often a document is taken, by the thresholds ``b`` of its source."""
     once_more = F.shiftrightunsigned(hashed, 64 - LEVELS * BITS) < F.col("b.limit")
@@ -111,7 +112,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
     Rows that repeat an id are taken or left together.
     """
     sizes = _sizes(docs, seed)
-    return sizes.alias("d").join(_thresholds(sizes, weights, max_repeats).alias("b"), _SAME).select(
+    return sizes.alias("d").join(_thresholds(sizes, weights, max_repeats).alias("b"), _same_source()).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * _times(F.col("hash"))).alias("taken"))
 
 
@@ -123,7 +124,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int
     """
     plan = _thresholds(_sizes(docs, seed), weights, max_repeats)
     times = F.array_repeat(F.lit(True), _times(_hash(seed)))
-    return docs.alias("d").join(plan.alias("b"), _SAME).select("d.*", F.explode(times).alias("_taken")).drop("_taken")
+    return docs.alias("d").join(plan.alias("b"), _same_source()).select("d.*", F.explode(times).alias("_taken")).drop("_taken")
 
 
 def documents_mix(spark: SparkSession, folder: str) -> DataFrame:

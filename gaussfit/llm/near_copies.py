@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaussfit.llm import corpus, words
@@ -122,45 +122,73 @@ def _similar(a: str, b: str, similarity: float) -> str:
     return f"{100 + percent} * size(array_intersect({a}, {b})) >= {percent} * (size({a}) + size({b}))"
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between documents that share a bucket (``bucket``, ``doc``), enough to join every group.
+def _against_pivots(grouped: DataFrame, sets: DataFrame, similarity: float, turn: int) -> DataFrame:
+    """Links of one document of each bucket, another one each turn, with those of other groups in the bucket."""
+    pivots = grouped.groupBy("bucket").agg(
+        F.min_by(F.struct("doc", "component"), F.xxhash64("doc", "bucket", F.lit(turn))).alias("pivot"))
+    star = grouped.join(pivots, "bucket").where("component != pivot.component").select(
+        "doc", F.col("pivot.doc").alias("pivot")).distinct()
+    # the pivot's set first: a pivot with many partners is only copied there, and compared where the others lie
+    return star.join(sets.select(F.col("doc").alias("pivot"), F.col("elements").alias("other")), "pivot").join(
+        sets, "doc").where(_similar("elements", "other", similarity)).select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
 
-    Every linked pair that shares a bucket is in one component of the result.
-    """
-    pivots = members.groupBy("bucket").agg(
-        F.min_by("doc", F.xxhash64("doc", "bucket")).alias("pivot"), F.count(F.lit(1)).alias("n"))
-    star = members.join(pivots, "bucket").where("doc != pivot").select("doc", "pivot").distinct()
-    first = written(
-        star.join(sets, "doc").withColumnRenamed("elements", "own")
-        .join(sets.select(F.col("doc").alias("pivot"), "elements"), "pivot")
-        .where(_similar("own", "elements", similarity)).select(F.col("doc").alias("a"), F.col("pivot").alias("b")),
-        "star-links")
-    groups = written(components(first), "groups")
-
-    # What the pivots left apart: in each bucket, documents of the smaller groups against the larger groups.
-    grouped = members.join(groups, members["doc"] == groups["node"], "left").select(
-        "bucket", "doc", F.coalesce("component", "doc").alias("component"))
-    parts = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    several = parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("all")).where(
-        "parts > 1 AND all > 2").select("bucket")
-    parts = written(parts.join(several, "bucket"), "parts")
+
+def _apart(parts: DataFrame) -> DataFrame:
+    """Pairs of groups in a bucket, the smaller or later one first: its documents are to be compared with the other."""
     other = parts.select("bucket", F.col("component").alias("target"), F.col("n").alias("m"))
-    apart = written(
-        grouped.join(parts, ["bucket", "component"]).join(other, "bucket")
-        .where("m > n OR m = n AND target < component").select("doc", "target").distinct(), "apart")
-    targets = apart.select(F.col("target").alias("component")).distinct()
-    all_groups = groups.unionByName(targets.select("component", F.col("component").alias("node")).join(
-        groups, "node", "left_anti"))
-    wanted = all_groups.join(targets, "component", "left_semi")
-    sizes = wanted.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    blocks = wanted.join(sizes, "component").join(sets, F.col("node") == F.col("doc")).groupBy(
-        F.col("component").alias("target"), F.expr(f"pmod(xxhash64(node), (n + {BLOCK - 1}) div {BLOCK})").alias("block")).agg(
+    return parts.join(other, "bucket").where("m > n OR m = n AND target < component").select("component", "bucket", "target")
+
+
+def _against_groups(grouped: DataFrame, parts: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links of documents with groups that they share a bucket with: one for each block of a group, if there is any."""
+    apart = grouped.join(_apart(parts), ["bucket", "component"]).select("doc", "target").distinct()
+    sizes = groups.groupBy(F.col("component").alias("target")).agg(F.expr(f"(count(1) + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
+    apart = written(apart.join(sizes, "target").select(
+        "doc", "target", "blocks", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block")), "apart")
+    blocks = groups.withColumnRenamed("component", "target").join(
+        apart.select("target", "blocks").distinct(), "target").join(sets, F.col("node") == F.col("doc")).groupBy(
+        "target", F.expr("pmod(xxhash64(node), blocks)").alias("block")).agg(
         F.collect_list(F.struct("doc", "elements")).alias("others"))
     match = F.expr(f"slice(filter(others, o -> {_similar('o.elements', 'own', similarity)}), 1, 1)")
-    second = (apart.join(sets, "doc").select("doc", "target", F.col("elements").alias("own"))
-              .join(blocks, "target").select(F.col("doc").alias("a"), F.explode(match).alias("other"))
-              .select("a", F.col("other.doc").alias("b")))
-    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second)
+    return apart.join(sets, "doc").select("doc", "target", "block", F.col("elements").alias("own")).join(
+        blocks, ["target", "block"]).select(F.col("doc").alias("a"), F.explode(match).alias("other")).select(
+        "a", F.col("other.doc").alias("b"))
+
+
+def _groups(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``node, component`` for the documents that share a bucket (``bucket``, ``doc``).
+
+    Comparing with pivots joins most of a group in a few turns and costs one
+    comparison a row and turn.  Once the pairs left are few against the rows, or
+    pivots find nothing more, each is settled by itself.
+    """
+    rows = members.count()
+    groups = members.select(F.col("doc").alias("node"), F.col("doc").alias("component")).distinct()
+    turn, found = 0, 0
+    while True:
+        grouped = members.join(groups, F.col("doc") == F.col("node")).select("bucket", "doc", "component")
+        parts = written(grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")), "parts")
+        # documents of a group are to be compared with every larger group of their bucket
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n"), "component"))
+        several = parts.withColumn("rank", rank).groupBy("bucket").agg(
+            F.sum(F.col("n") * (F.col("rank") - 1)).alias("pairs"), F.sum("n").alias("all")).where(
+            f"pairs > 0 AND all > {min(turn, 1) + 1}")  # the first pivot has settled buckets of two
+        left = several.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
+        if not left:
+            return groups
+        open_buckets = several.select("bucket")
+        grouped, parts = grouped.join(open_buckets, "bucket", "left_semi"), parts.join(open_buckets, "bucket", "left_semi")
+        last = turn > 0 and (4 * left <= rows or not found)
+        links = written(_against_groups(grouped, parts, groups, sets, similarity) if last else
+                        _against_pivots(grouped, sets, similarity, turn), "near-links")
+        found = links.count()
+        if found:
+            joined = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+            alone = groups.where("node = component").select("node", "component").join(joined, "node", "left_anti")
+            groups = written(joined.unionByName(alone), "groups")
+        if last:
+            return groups
+        turn += 1
 
 
 def near_copies(docs: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY,
@@ -183,7 +211,7 @@ def near_copies(docs: DataFrame, width: int = WIDTH, similarity: float = SIMILAR
     members = written(keyed.join(shared, "bucket").distinct(), "buckets")
     candidates = written(members.select(F.col("doc").alias("doc_id")).distinct(), "candidates")
     sets = written(full_sets(docs.join(candidates, "doc_id", "left_semi"), width), "sets")
-    groups = components(_links(members, sets, similarity))
+    groups = _groups(members, sets, similarity)
     of_class = classes.join(groups, classes["doc"] == groups["node"], "left").select(
         "set_key", F.coalesce("component", "doc").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
