@@ -14,6 +14,8 @@ bitmap of fixed size, whatever the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,7 +56,12 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> Column:
     known = [0] * (LEXICON_BITS // 64)
     for row in bits:
         known[row["word"]] = row["bits"]
-    return F.split(F.lit(",".join(map(str, known))), ",").cast("array<bigint>")
+    return F.lit(np.array(known, np.int64))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def fingerprint(text: Column, known: Column) -> Column:
@@ -67,19 +74,20 @@ def fingerprint(text: Column, known: Column) -> Column:
         return F.getbit(F.element_at(known, (F.floor(place / 64) + 1).cast("int")), (place % 64).cast("int")) == 1
 
     def hashed(own: Column, corner: Column) -> Column:
-        # the half-open parts around a corner: terms that share ever more leading bits with it
+        # the parts around a corner: terms that share ever more leading bits with it
         nearest = F.array_min(F.transform(own, lambda t: t.bitwiseXOR(corner)))
         part = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(nearest)))
-        chosen = F.filter(own, lambda t: (t.bitwiseXOR(corner) < part) | (part <= 0))
+        chosen = _once(part, lambda p: F.filter(own, lambda t: (t.bitwiseXOR(corner) < p) | (p <= 0)))
         return F.substring(F.lpad(F.hex(F.xxhash64(chosen)), 16, "0"), 1, DIGITS)
 
-    def whole(every: Column) -> Column:
-        band = F.filter(every, within)
-        return F.transform(F.array(F.when(F.size(band) > 0, band).otherwise(every)), lambda own: F.when(
-            F.size(own) > 0, F.array_join(F.transform(F.array(*map(F.lit, _CORNERS)), lambda c: hashed(own, c)), "")
-        ).otherwise(F.lit("")))[0]
+    def whole(own: Column) -> Column:
+        hashes = F.transform(F.array(*map(F.lit, _CORNERS)), lambda corner: hashed(own, corner))
+        return F.when(F.size(own) > 0, F.array_join(hashes, "")).otherwise(F.lit(""))
+
+    def counted(every: Column) -> Column:
+        return _once(F.filter(every, within), lambda band: F.when(F.size(band) > 0, band).otherwise(every))
 
-    return F.transform(F.array(terms(text)), whole)[0]
+    return _once(_once(terms(text), counted), whole)
 
 
 def likeness(one: Column, other: Column) -> Column:
