@@ -528,8 +528,44 @@ def spectrum_groups(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+#: Seeded starts tried on a group's candidates; the cheapest is kept.
+LOCAL_STARTS = 8
+
+
+def _seeded_centres(X: np.ndarray, wts: np.ndarray, k: int, rng) -> np.ndarray:
+    """Weighted k-means++ picks."""
+    first = int(np.searchsorted(np.cumsum(wts), rng.random() * wts.sum(), side="right"))
+    C = [X[min(first, len(X) - 1)]]
+    d2 = sq_dists(X, C[0][None, :])[:, 0]
+    for _ in range(1, k):
+        p = wts * d2
+        total = p.sum()
+        if total <= 0:
+            break
+        idx = int(np.searchsorted(np.cumsum(p), rng.random() * total, side="right"))
+        c = X[min(idx, len(X) - 1)]
+        C.append(c)
+        d2 = np.minimum(d2, sq_dists(X, c[None, :])[:, 0])
+    return np.array(C)
+
+
+def _weighted_lloyd(X: np.ndarray, wts: np.ndarray, C: np.ndarray, max_iter: int) -> tuple[np.ndarray, float]:
+    """Centres after at most ``max_iter`` weighted Lloyd steps, and their weighted cost."""
+    assign = None
+    for _ in range(max_iter):
+        new_assign = np.argmin(sq_dists(X, C), axis=1)
+        if assign is not None and (new_assign == assign).all():
+            break
+        assign = new_assign
+        mass = np.bincount(assign, weights=wts, minlength=len(C))
+        for t in range(C.shape[1]):
+            sums = np.bincount(assign, weights=wts * X[:, t], minlength=len(C))
+            C[:, t] = np.where(mass > 0, sums / np.where(mass > 0, mass, 1), C[:, t])
+    return C, float(wts @ sq_dists(X, C).min(axis=1))
+
+
 def local_kmeans_pp(pdf: pd.DataFrame, params: dict, max_iter: int = 30) -> pd.DataFrame:
-    """applyInPandas body: weighted k-means++ and Lloyd on one key's candidates.
+    """applyInPandas body: the best of several weighted k-means runs on one key's candidates.
 
     This is the last step of the scalable k-means|| start: the candidates are
     few (O(k) per key) and carry the number of points closest to each.
@@ -545,29 +581,8 @@ def local_kmeans_pp(pdf: pd.DataFrame, params: dict, max_iter: int = 30) -> pd.D
         C = X
     else:
         rng = np.random.default_rng(np.uint64(seed & 0xFFFFFFFFFFFFFFFF))
-        first = int(np.searchsorted(np.cumsum(wts), rng.random() * wts.sum(), side="right"))
-        C = [X[min(first, len(X) - 1)]]
-        d2 = sq_dists(X, C[0][None, :])[:, 0]
-        for _ in range(1, k):
-            p = wts * d2
-            total = p.sum()
-            if total <= 0:
-                break
-            idx = int(np.searchsorted(np.cumsum(p), rng.random() * total, side="right"))
-            c = X[min(idx, len(X) - 1)]
-            C.append(c)
-            d2 = np.minimum(d2, sq_dists(X, c[None, :])[:, 0])
-        C = np.array(C)
-        assign = None
-        for _ in range(max_iter):
-            new_assign = np.argmin(sq_dists(X, C), axis=1)
-            if assign is not None and (new_assign == assign).all():
-                break
-            assign = new_assign
-            mass = np.bincount(assign, weights=wts, minlength=len(C))
-            for t in range(C.shape[1]):
-                sums = np.bincount(assign, weights=wts * X[:, t], minlength=len(C))
-                C[:, t] = np.where(mass > 0, sums / np.where(mass > 0, mass, 1), C[:, t])
+        runs = [_weighted_lloyd(X, wts, _seeded_centres(X, wts, k, rng), max_iter) for _ in range(LOCAL_STARTS)]
+        C = min(runs, key=lambda run: run[1])[0]
     return pd.DataFrame({
         "key": np.full(len(C), key, dtype=np.int64),
         "unit": np.arange(len(C), dtype=np.int32),

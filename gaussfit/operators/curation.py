@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaussfit.functions.columns import NODATA_Z, hours_between, is_finite, utc_date
-from gaussfit.operators.sizing import broadcast_if_small
 
 SAMPLE_COLUMNS = [
     "point_id", "surface_id", "x", "y", "z",
@@ -50,7 +49,7 @@ def latest_versions(sample_points: DataFrame) -> DataFrame:
 def known_surfaces(surfaces: DataFrame) -> DataFrame:
     """Distinct non-null surface ids, size-checked for broadcasting."""
     ids = surfaces.select("surface_id").where(F.col("surface_id").isNotNull()).distinct()
-    return broadcast_if_small(ids.withColumn("_known", F.lit(True)))
+    return ids.withColumn("_known", F.lit(True))
 
 
 def rejection_reason(known: Column) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaussfit.functions.columns import norm_zero
-from gaussfit.operators.sizing import broadcast_if_small
 
 GRID_CELLS = 16
 
@@ -60,7 +59,7 @@ def surface_extent_mismatch(clean: DataFrame, surfaces: DataFrame) -> DataFrame:
         & F.col("y").between(F.col("dy_min"), F.col("dy_max"))
     )
     return (
-        clean.join(broadcast_if_small(declared), "surface_id")
+        clean.join(declared, "surface_id")
         .groupBy("surface_id")
         .agg(F.count(F.lit(1)).alias("n_points"),
              F.count(F.when(~inside, 1)).alias("n_outside"))
@@ -89,7 +88,7 @@ def grid_cell(value: str, lo: str, hi: str, cells: int = GRID_CELLS):
 
 def with_grid_cells(clean: DataFrame, cells: int = GRID_CELLS) -> DataFrame:
     """Adds ``ix, iy`` over each surface's bounding box."""
-    boxes = broadcast_if_small(bounding_boxes(clean))
+    boxes = bounding_boxes(clean)
     return (
         clean.join(boxes, "surface_id")
         .withColumn("ix", grid_cell("x", "x_min", "x_max", cells))
@@ -121,7 +120,7 @@ def approx_distinct_locations(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
     """
     loc = F.struct(norm_zero(F.col("x")), norm_zero(F.col("y")))
     approx = clean.groupBy("surface_id").agg(F.approx_count_distinct(loc, rsd).alias("approx"))
-    small = broadcast_if_small(approx.where(F.col("approx") <= EXACT_BELOW).select("surface_id"))
+    small = approx.where(F.col("approx") <= EXACT_BELOW).select("surface_id")
     exact = (
         clean.join(small, "surface_id", "left_semi")
         .groupBy("surface_id")

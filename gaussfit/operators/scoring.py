@@ -17,7 +17,6 @@ from gaussfit.operators.models import (
     collect_models, current_models, make_model, valid_models,
 )
 from gaussfit.operators.profiling import bounding_boxes, with_grid_cells
-from gaussfit.operators.sizing import broadcast_if_small
 
 # exp(-30) relative to the total weight mass is the stated truncation error;
 # it corresponds to skipping units farther than sqrt(30) ~ 5.5 widths.
@@ -92,7 +91,7 @@ def model_error_stats(residuals: DataFrame) -> DataFrame:
 
 def residual_outliers(residuals: DataFrame, stats: DataFrame, t: float = 3.0) -> DataFrame:
     """Points whose |residual| exceeds ``t`` times their model's RMSE."""
-    rmse = broadcast_if_small(stats.select("model_id", "rmse"))
+    rmse = stats.select("model_id", "rmse")
     return (
         residuals.join(rmse, "model_id")
         .where((F.col("rmse") > 0) & (F.abs("residual") > F.lit(t) * F.col("rmse")))
@@ -172,7 +171,7 @@ def asof_models(queries: DataFrame, saved_models: DataFrame, time_col: str = "re
     greatest model id: an earlier id's span is empty when the next version
     has the same time.
     """
-    spans = broadcast_if_small(model_intervals(saved_models).select(
+    spans = (model_intervals(saved_models).select(
         F.col("surface_id").alias("_sid"), F.col("model_id"),
         F.col("trained_at").alias("_from"), F.col("next_at").alias("_to")))
     t = F.col(time_col)

@@ -165,7 +165,7 @@ def fit_surfaces_by_request(spark: SparkSession, clean: DataFrame, chosen_reques
     result = fit_groups(rows, specs)
     req = spark.createDataFrame([(s, r) for s, r in request_of.items()],
                                 "surface_id long, request_id long")
-    units = units_2d(result, spark).join(F.broadcast(req), "surface_id")
+    units = units_2d(result, spark).join(req, "surface_id")
     if model_dir is not None:
         save_fitted_models(result, request_of, specs, model_dir, spark)
     return units.select("surface_id", "unit_id", "request_id", "center_x", "center_y",
@@ -314,7 +314,7 @@ def _holdout(spark: SparkSession, clean: DataFrame, k: int, alpha: float, seed:
               .collect())
     specs = {int(r["surface_id"]): GroupSpec(k, seed, (alpha,)) for r in counts}
     eligible = spark.createDataFrame([(s,) for s in specs], "surface_id long")
-    pts = clean.join(F.broadcast(eligible), "surface_id", "left_semi").withColumn("is_test", test)
+    pts = clean.join(eligible, "surface_id", "left_semi").withColumn("is_test", test)
     rows = surface_rows(pts.where(~F.col("is_test")))
     result = fit_groups(rows, specs)
     scored = batched.score(
@@ -347,7 +347,7 @@ def cross_validate(spark: SparkSession, clean: DataFrame, grid_k: list[int], gri
             for ki, k in enumerate(grid_k):
                 specs[(s * folds + f) * len(grid_k) + ki] = GroupSpec(k, seed, tuple(grid_alpha))
     ids = spark.createDataFrame([(s,) for s in eligible], "surface_id long")
-    pts = (clean.join(F.broadcast(ids), "surface_id", "left_semi")
+    pts = (clean.join(ids, "surface_id", "left_semi")
            .withColumn("fold", F.pmod(F.col("point_id"), F.lit(folds)).cast("int"))
            .withColumn("ki", F.explode(F.sequence(F.lit(0), F.lit(len(grid_k) - 1)))))
     def group(fold):
@@ -367,7 +367,7 @@ def cross_validate(spark: SparkSession, clean: DataFrame, grid_k: list[int], gri
     kmap = spark.createDataFrame([(i, k) for i, k in enumerate(grid_k)], "ki int, num_units int")
     err = F.col("label") - F.col("prediction")
     return (
-        scored.join(F.broadcast(amap), "model_key").join(F.broadcast(kmap), "ki")
+        scored.join(amap, "model_key").join(kmap, "ki")
         .groupBy("surface_id", "num_units", "width_factor")
         .agg(F.sqrt(F.avg(err * err)).alias("cv_rmse"))
     )
