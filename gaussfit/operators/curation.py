@@ -10,7 +10,7 @@ point instead of resurrecting an older value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaussfit.functions.columns import NODATA_Z, hours_between, is_finite, utc_date
@@ -46,8 +46,27 @@ def latest_versions(sample_points: DataFrame) -> DataFrame:
     )
 
 
+def point_history(sample_points: DataFrame, surfaces: DataFrame) -> DataFrame:
+    """Every valid version of each point with the period in which it was current.
+
+    A version lasts from its ``ingested_at`` to that of the point's next one,
+    valid or not; ``valid_to`` is null for the last.  Of versions ingested at the
+    same time only the latest counts.
+    """
+    rest = [c for c in _VERSION_ORDER + _VERSION_REST if c != "ingested_at"]
+    versions = sample_points.groupBy("point_id", "ingested_at").agg(F.max(F.struct(*rest)).alias("v"))
+    following = F.lead("ingested_at").over(Window.partitionBy("point_id").orderBy("ingested_at"))
+    return (
+        versions.withColumn("valid_to", following)
+        .select("point_id", "ingested_at", "valid_to", *[F.col(f"v.{c}").alias(c) for c in _VERSION_REST])
+        .join(known_surfaces(surfaces), "surface_id", "left")
+        .where(rejection_reason(F.col("_known")).isNull())
+        .select("point_id", "surface_id", "x", "y", "z", "captured_at", F.col("ingested_at").alias("valid_from"), "valid_to")
+    )
+
+
 def known_surfaces(surfaces: DataFrame) -> DataFrame:
-    """Distinct non-null surface ids, size-checked for broadcasting."""
+    """Distinct non-null surface ids."""
     ids = surfaces.select("surface_id").where(F.col("surface_id").isNotNull()).distinct()
     return ids.withColumn("_known", F.lit(True))
 

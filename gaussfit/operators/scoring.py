@@ -39,6 +39,29 @@ def score_query_points(validated_queries: DataFrame, saved_models: DataFrame) ->
         "query_id", "surface_id", "x", "y", "model_id", "prediction")
 
 
+def surface_slope(validated_queries: DataFrame, saved_models: DataFrame) -> DataFrame:
+    """Partial derivatives and slope of the current model's surface at every query; null without a model.
+
+    Queries meet their surface's model in a join; the sums over its units are
+    expressions on the joined row.
+    """
+    unit = F.arrays_zip("centers", "sigma", "coefficients")
+    models = current_models(saved_models).select("surface_id", "model_id", unit.alias("units"))
+
+    def derivative(axis: int):
+        def add(total, u):
+            dx, dy, s2 = F.col("x") - u["centers"][0], F.col("y") - u["centers"][1], u["sigma"] * u["sigma"]
+            return total - 2 * (dx, dy)[axis] / s2 * u["coefficients"] * F.exp(-(dx * dx + dy * dy) / s2)
+
+        return F.aggregate("units", F.lit(0.0), add)
+
+    return (
+        validated_queries.select("query_id", "surface_id", "x", "y").join(models, "surface_id", "left")
+        .select("query_id", "surface_id", "model_id", derivative(0).alias("dz_dx"), derivative(1).alias("dz_dy"))
+        .withColumn("slope", F.hypot("dz_dx", "dz_dy"))
+    )
+
+
 def predict_truncated(validated_queries: DataFrame, saved_models: DataFrame,
                       exponent: float = TRUNCATION_EXPONENT) -> DataFrame:
     """Scores skipping units whose exponent exceeds ``exponent``.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaussfit.operators import curation, profiling
 from gaussfit.sources.tables import Tables
-from gaussfit.workspace import run_dir
+from gaussfit.workspace import run_dir, written
 
 
 def clean_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +55,27 @@ WHERE rn = 1
 """
 
 
+def point_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the table of all valid point versions, from which any earlier training set can be restored."""
+    t = Tables(spark, folder)
+    return written(curation.point_history(t.sample_points, t.surfaces), "point-history")
+
+
+POINT_HISTORY_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY point_id, ingested_at
+           ORDER BY source_file DESC, line_no DESC, surface_id DESC, x DESC, y DESC, z DESC, captured_at DESC) AS rn
+  FROM sample_points),
+versions AS (
+  SELECT *, lead(ingested_at) OVER (PARTITION BY point_id ORDER BY ingested_at) AS valid_to
+  FROM ranked WHERE rn = 1)
+SELECT point_id, surface_id, x, y, z, captured_at, ingested_at AS valid_from, valid_to
+FROM versions
+WHERE surface_id IN (SELECT surface_id FROM surfaces)
+  AND isfinite(x) AND isfinite(y) AND isfinite(z) AND z <> -9999
+"""
+
+
 def sample_point_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return curation.sample_point_quarantine(t.sample_points, t.surfaces)

@@ -55,6 +55,21 @@ FROM q LEFT JOIN current c ON c.surface_id = q.surface_id LEFT JOIN f ON f.query
 """
 
 
+def surface_slope(spark: SparkSession, folder: str) -> DataFrame:
+    """Slope of each query's current surface at the query."""
+    t = Tables(spark, folder)
+    return scoring.surface_slope(queries.usable_queries(t.query_points, "y"), t.saved_models)
+
+
+SURFACE_SLOPE_SQL = _SCORED_QUERIES_SQL + """
+, d AS (SELECT qa.query_id, sum(-2 * (q.x - u.cx) / (u.s * u.s) * qa.w * qa.a) AS dx,
+               sum(-2 * (q.y - u.cy) / (u.s * u.s) * qa.w * qa.a) AS dy
+        FROM qa JOIN q USING (query_id) JOIN units u USING (model_id, unit_id) GROUP BY 1)
+SELECT q.query_id, q.surface_id, c.model_id, d.dx AS dz_dx, d.dy AS dz_dy, sqrt(d.dx * d.dx + d.dy * d.dy) AS slope
+FROM q LEFT JOIN current c ON c.surface_id = q.surface_id LEFT JOIN d ON d.query_id = q.query_id
+"""
+
+
 def predict_truncated(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return scoring.predict_truncated(queries.usable_queries(t.query_points, "y"), t.saved_models)

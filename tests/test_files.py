@@ -57,3 +57,19 @@ def test_loading_files_twice_keeps_one_copy(spark, folder, scratch):
         files.load_point_files_into(spark, t.point_lines, t.surfaces, f"{scratch}/s", f"{scratch}/q")
     store = spark.read.parquet(f"{scratch}/s")
     assert store.count() == store.dropDuplicates(["file_name", "line_no"]).count() > 0
+
+
+def test_bulk_saved_models_load_one_by_one(spark, scratch):
+    import pytest
+
+    from gaussfit import RBFRegressionModel
+    from gaussfit.sources.model_store import save_model_table
+
+    rows = [(i, f"m{i}", 3.0, 1, 2, 0.5, [[0.0, 0.0], [1.0, float(i)]], [1.0, 2.0], [3.0, -float(i)]) for i in (4, 5)]
+    table = spark.createDataFrame(rows, "surface_id long, uid string, width_factor double, seed long, num_units int, "
+                                        "intercept double, centers array<array<double>>, sigma array<double>, coefficients array<double>")
+    save_model_table(table, f"{scratch}/bulk", "surface_id")
+    model = RBFRegressionModel.load(f"{scratch}/bulk/surface_id=5")
+    assert model.uid == "m5" and list(model.coefficients_) == [3.0, -5.0] and model.getWidthFactor() == 3.0
+    with pytest.raises(ValueError):
+        RBFRegressionModel.load(f"{scratch}/bulk")
