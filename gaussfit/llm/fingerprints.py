@@ -31,13 +31,15 @@ HASHES, DIGITS = 24, 8
 #: Bits of the lexicon.  A term outside of the band that shares a bit with one inside counts as well, always.
 LEXICON_BITS = 1 << 19
 
-_CORNERS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**63 - 1, HASHES, np.int64).tolist()
+#: Terms are numbers below this; each hash looks at the terms around a corner of that range.
+_RANGE = 1 << 62
+_CORNERS = np.random.Generator(np.random.PCG64(11)).integers(0, _RANGE, HASHES, np.int64).tolist()
 
 
 def terms(text: Column) -> Column:
     """The distinct words of a text as non-negative 64-bit numbers, sorted."""
     words = F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0))
-    numbers = F.transform(F.array_distinct(words), lambda w: F.xxhash64(w).bitwiseAND(F.lit(2**63 - 1)))
+    numbers = F.transform(F.array_distinct(words), lambda w: F.xxhash64(w).bitwiseAND(F.lit(_RANGE - 1)))
     return F.array_sort(numbers)
 
 
@@ -77,7 +79,7 @@ def fingerprint(text: Column, known: Column) -> Column:
         # the parts around a corner: terms that share ever more leading bits with it
         nearest = F.array_min(F.transform(own, lambda t: t.bitwiseXOR(corner)))
         part = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(nearest)))
-        chosen = _once(part, lambda p: F.filter(own, lambda t: (t.bitwiseXOR(corner) < p) | (p <= 0)))
+        chosen = _once(part, lambda p: F.filter(own, lambda t: t.bitwiseXOR(corner) < p))
         return F.substring(F.lpad(F.hex(F.xxhash64(chosen)), 16, "0"), 1, DIGITS)
 
     def whole(own: Column) -> Column:
