@@ -11,28 +11,26 @@ from gaussfit.workspace import written
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a``, ``b``).
 
-    ``component`` is the smallest node that is reachable.  Alternates two steps
-    until nothing changes: every node links its larger neighbours, then its
-    smaller ones, to the smallest neighbour it knows.  The number of rounds
-    grows with the logarithm of the graph; each moves at most one row a link,
-    with minima combined before the shuffle, so that a hub needs no large group.
+    ``component`` is the smallest node that is reachable.  Alternates two steps:
+    every node links its larger neighbours, then its smaller ones, to the
+    smallest neighbour it knows, until each node has one link, to a node that has
+    none.  The number of rounds grows with the logarithm of the graph; each moves
+    about one row a link, with minima combined before the shuffle, so that a hub
+    needs no large group.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
-        "a != b").distinct()
-    links, before = written(links, "links"), None
+    links = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b"), "links")
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("m"))
         # each node's larger neighbours go to its minimum
         up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        up = up.where("a != b").distinct()
         # each node and its smaller neighbours go to its minimum
         least = up.groupBy("a").agg(F.min("b").alias("m"))
         down = up.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
         links = written(down.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        now = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before:
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
+            links.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("below").alias("below"), F.sum("above").alias("above"))
+        if ends.where("below > 1 OR below > 0 AND above > 0").isEmpty():
             break
-        before = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())

@@ -10,8 +10,8 @@ coordinates cost about one look-up.
 Documents that agree on a whole band of coordinates are candidates.  A pair
 counts only if the full sets are similar enough.  Groups are never expanded
 into all pairs: documents with equal sets are one, and within a bucket
-documents are first compared with one pivot; only what that leaves apart is
-compared with the other groups of its bucket, in blocks.
+documents are first compared with a few pivots; only what that leaves in
+different groups is compared further, in blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaussfit.llm import corpus, words
@@ -34,8 +34,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 5
 #: Places on the ring, as bits.
 RING_BITS = 20
-#: Documents compared at a time with one that stands apart.
+#: Documents in a block.
 BLOCK = 64
+#: Documents of a bucket with which its others are compared first.
+PIVOTS = 4
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -122,73 +124,49 @@ def _similar(a: str, b: str, similarity: float) -> str:
     return f"{100 + percent} * size(array_intersect({a}, {b})) >= {percent} * (size({a}) + size({b}))"
 
 
-def _against_pivots(grouped: DataFrame, sets: DataFrame, similarity: float, turn: int) -> DataFrame:
-    """Links of one document of each bucket, another one each turn, with those of other groups in the bucket."""
-    pivots = grouped.groupBy("bucket").agg(
-        F.min_by(F.struct("doc", "component"), F.xxhash64("doc", "bucket", F.lit(turn))).alias("pivot"))
-    star = grouped.join(pivots, "bucket").where("component != pivot.component").select(
-        "doc", F.col("pivot.doc").alias("pivot")).distinct()
+def _against_pivots(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links of a few documents of each bucket with the others in it."""
+    pivots = members.groupBy("bucket").agg(F.array_distinct(F.array(*[
+        F.min_by("doc", F.xxhash64("doc", "bucket", F.lit(k))) for k in range(PIVOTS)])).alias("pivots"))
+    star = members.join(pivots.select("bucket", F.explode("pivots").alias("pivot")), "bucket").where(
+        "doc != pivot").select("doc", "pivot").distinct()
     # the pivot's set first: a pivot with many partners is only copied there, and compared where the others lie
     return star.join(sets.select(F.col("doc").alias("pivot"), F.col("elements").alias("other")), "pivot").join(
         sets, "doc").where(_similar("elements", "other", similarity)).select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
 
 
-def _apart(parts: DataFrame) -> DataFrame:
-    """Pairs of groups in a bucket, the smaller or later one first: its documents are to be compared with the other."""
-    other = parts.select("bucket", F.col("component").alias("target"), F.col("n").alias("m"))
-    return parts.join(other, "bucket").where("m > n OR m = n AND target < component").select("component", "bucket", "target")
+def _across_groups(grouped: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between documents of different groups in a bucket (``bucket``, ``doc``, ``component``).
 
-
-def _against_groups(grouped: DataFrame, parts: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links of documents with groups that they share a bucket with: one for each block of a group, if there is any."""
-    apart = grouped.join(_apart(parts), ["bucket", "component"]).select("doc", "target").distinct()
-    sizes = groups.groupBy(F.col("component").alias("target")).agg(F.expr(f"(count(1) + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
-    apart = written(apart.join(sizes, "target").select(
-        "doc", "target", "blocks", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block")), "apart")
-    blocks = groups.withColumnRenamed("component", "target").join(
-        apart.select("target", "blocks").distinct(), "target").join(sets, F.col("node") == F.col("doc")).groupBy(
-        "target", F.expr("pmod(xxhash64(node), blocks)").alias("block")).agg(
-        F.collect_list(F.struct("doc", "elements")).alias("others"))
-    match = F.expr(f"slice(filter(others, o -> {_similar('o.elements', 'own', similarity)}), 1, 1)")
-    return apart.join(sets, "doc").select("doc", "target", "block", F.col("elements").alias("own")).join(
-        blocks, ["target", "block"]).select(F.col("doc").alias("a"), F.explode(match).alias("other")).select(
-        "a", F.col("other.doc").alias("b"))
+    Buckets with one group are left out.  The others are compared in pairs of
+    blocks; only a document's first link in a block becomes a row.
+    """
+    several = grouped.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
+                                            F.max("component").alias("high")).where("low != high AND n > 2")
+    rows = written(grouped.join(several.select("bucket", F.expr(f"(n + {BLOCK - 1}) div {BLOCK}").alias("blocks")), "bucket"), "open")
+    blocks = written(rows.join(sets, "doc").groupBy(
+        "bucket", F.expr("pmod(xxhash64(doc), blocks)").alias("block")).agg(
+        F.collect_list(F.struct("doc", "component", "elements")).alias("docs")), "blocks")
+    pairs = blocks.join(blocks.select("bucket", F.col("block").alias("other"), F.col("docs").alias("others")), "bucket").where(
+        "block <= other")
+    first = f"slice(filter(others, o -> o.component != d.component AND {_similar('o.elements', 'd.elements', similarity)}), 1, 1)"
+    found = F.explode(F.expr(f"flatten(transform(docs, d -> transform({first}, o -> struct(d.doc AS a, o.doc AS b))))"))
+    return pairs.select(found.alias("link")).select("link.a", "link.b")
 
 
 def _groups(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``node, component`` for the documents that share a bucket (``bucket``, ``doc``).
+    """``node, component`` for all documents that are linked with another one of their bucket (``bucket``, ``doc``).
 
-    Comparing with pivots joins most of a group in a few turns and costs one
-    comparison a row and turn.  Once the pairs left are few against the rows, or
-    pivots find nothing more, each is settled by itself.
+    Comparing with a few pivots joins most of a group at the cost of a few
+    comparisons a row; then only documents still in different groups are compared.
     """
-    rows = members.count()
-    groups = members.select(F.col("doc").alias("node"), F.col("doc").alias("component")).distinct()
-    turn, found = 0, 0
-    while True:
-        grouped = members.join(groups, F.col("doc") == F.col("node")).select("bucket", "doc", "component")
-        parts = written(grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")), "parts")
-        # documents of a group are to be compared with every larger group of their bucket
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n"), "component"))
-        several = parts.withColumn("rank", rank).groupBy("bucket").agg(
-            F.sum(F.col("n") * (F.col("rank") - 1)).alias("pairs"), F.sum("n").alias("all")).where(
-            f"pairs > 0 AND all > {min(turn, 1) + 1}")  # the first pivot has settled buckets of two
-        left = several.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
-        if not left:
-            return groups
-        open_buckets = several.select("bucket")
-        grouped, parts = grouped.join(open_buckets, "bucket", "left_semi"), parts.join(open_buckets, "bucket", "left_semi")
-        last = turn > 0 and (4 * left <= rows or not found)
-        links = written(_against_groups(grouped, parts, groups, sets, similarity) if last else
-                        _against_pivots(grouped, sets, similarity, turn), "near-links")
-        found = links.count()
-        if found:
-            joined = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
-            alone = groups.where("node = component").select("node", "component").join(joined, "node", "left_anti")
-            groups = written(joined.unionByName(alone), "groups")
-        if last:
-            return groups
-        turn += 1
+    groups = components(written(_against_pivots(members, sets, similarity), "pivot-links"))
+    grouped = members.join(groups, F.col("doc") == F.col("node"), "left").select(
+        "bucket", "doc", F.coalesce("component", "doc").alias("component"))
+    links = written(_across_groups(grouped, sets, similarity), "more-links")
+    if links.isEmpty():
+        return groups
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
 
 def near_copies(docs: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY,
