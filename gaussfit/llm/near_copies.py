@@ -136,22 +136,30 @@ def _against_pivots(members: DataFrame, sets: DataFrame, similarity: float) -> D
 
 
 def _across_groups(grouped: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between documents of different groups in a bucket (``bucket``, ``doc``, ``component``).
+    """Links between the groups in a bucket (``bucket``, ``doc``, ``component``), by their components.
 
-    Buckets with one group are left out.  The others are compared in pairs of
-    blocks; only a document's first link in a block becomes a row.
+    Buckets with one group are left out.  In the others, the documents outside
+    of the largest group are compared with all others, block by block.  Two
+    groups with a similar pair in two blocks become one row there.
     """
-    several = grouped.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
-                                            F.max("component").alias("high")).where("low != high AND n > 2")
-    rows = written(grouped.join(several.select("bucket", F.expr(f"(n + {BLOCK - 1}) div {BLOCK}").alias("blocks")), "bucket"), "open")
+    sizes = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    several = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"),
+                                          F.max(F.struct("n", "component")).alias("main")).where("groups > 1 AND n > 2")
+    rows = written(grouped.join(several, "bucket").select(
+        "bucket", "doc", "component", F.expr("component != main.component").alias("rest"),
+        F.expr(f"(if(component = main.component, main.n, n - main.n) + {BLOCK - 1}) div {BLOCK}").alias("blocks")), "open")
     blocks = written(rows.join(sets, "doc").groupBy(
-        "bucket", F.expr("pmod(xxhash64(doc), blocks)").alias("block")).agg(
-        F.collect_list(F.struct("doc", "component", "elements")).alias("docs")), "blocks")
-    pairs = blocks.join(blocks.select("bucket", F.col("block").alias("other"), F.col("docs").alias("others")), "bucket").where(
-        "block <= other")
-    first = f"slice(filter(others, o -> o.component != d.component AND {_similar('o.elements', 'd.elements', similarity)}), 1, 1)"
-    found = F.explode(F.expr(f"flatten(transform(docs, d -> transform({first}, o -> struct(d.doc AS a, o.doc AS b))))"))
-    return pairs.select(found.alias("link")).select("link.a", "link.b")
+        "bucket", "rest", F.expr("pmod(xxhash64(doc), blocks)").alias("block")).agg(
+        F.collect_list(F.struct("component", "elements")).alias("docs")), "blocks")
+    pairs = blocks.where("rest").drop("rest").join(blocks.select(
+        "bucket", F.col("rest").alias("other_rest"), F.col("block").alias("other"), F.col("docs").alias("others")), "bucket").where(
+        "NOT other_rest OR block <= other").withColumn("same", F.expr("other_rest AND block = other"))
+    # within one block, each pair is met in both directions
+    similar = ("o.component != d.component AND (NOT same OR o.component < d.component) AND "
+               + _similar("o.elements", "d.elements", similarity))
+    found = F.explode(F.expr("array_distinct(flatten(transform(docs, d -> transform("
+                             f"filter(others, o -> {similar}), o -> struct(d.component AS a, o.component AS b)))))"))
+    return pairs.select(found.alias("link")).select("link.a", "link.b").distinct()
 
 
 def _groups(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

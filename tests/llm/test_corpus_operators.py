@@ -101,6 +101,19 @@ def test_near_copies_match_all_pairs(spark, docs, nothing):
     assert near_copies.near_copies(nothing).count() == 0
 
 
+def test_near_copies_around_a_hub_in_a_large_bucket(spark):
+    """Several hundred documents that are similar to one of them only, which is no pivot."""
+    rng = np.random.default_rng(6)
+    hub, own = 250, np.arange(100)
+    sets = {i: [*rng.choice(own, 89, replace=False).tolist(), *range(1000 * i, 1000 * i + 11)] for i in range(1, 401)}
+    sets[hub] = own.tolist()
+    members = spark.createDataFrame([(7, i) for i in sets], "bucket long, doc long")
+    elements = spark.createDataFrame(list(sets.items()), "doc long, elements array<long>")
+    assert hub not in {r.b for r in near_copies._against_pivots(members, elements, 0.8).collect()}
+    got = dict(near_copies._groups(members, elements, 0.8).collect())
+    assert got == dict.fromkeys(sets, 1)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(5, 3)], "a long, b long")
     got = dict(components(links).collect())
