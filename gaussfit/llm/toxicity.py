@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaussfit.llm import corpus, words
@@ -40,8 +40,8 @@ ADDRESS = ("you", "your", "youre", "u", "du", "ihr", "tu", "toi", "vous", "usted
 MAX_LABELLED, MAX_TRAINED = 12_000, 20_000
 #: Word forms kept from the labelled documents.
 MAX_FORMS = 400
-#: Word forms among which those are chosen.
-MAX_CANDIDATES = 3000
+#: Chosen word forms that explain a toxic document.
+COVERS = 3
 #: Beginnings of words that count as word forms, in bytes.
 BEGINNINGS = (4, 5, 6)
 #: Voters over learned word forms, by the words' first bytes.
@@ -77,24 +77,32 @@ def _gain(toxic, clean, base: float):
     return np.where((toxic >= 4 * clean) & (toxic > 4 * base * n), np.nan_to_num(gain), 0)
 
 
-def choose_forms(toxic: np.ndarray, clean: np.ndarray, base: float, least: float, most: int = MAX_FORMS,
-                 covers: int = 3) -> list[int]:
-    """The rows of ``toxic`` (forms x toxic documents) that together explain the toxic documents.
+def choose_forms(toxic: list[np.ndarray], clean: np.ndarray, base: float, least: float, most: int = MAX_FORMS,
+                 covers: int = COVERS) -> list[int]:
+    """The forms that together explain the toxic documents; ``toxic`` lists the numbers of each form's toxic documents.
 
     Takes the strongest form again and again; a document that ``covers`` chosen
     forms explain no longer counts.  So the words that copies of one toxic
     document share by chance add nothing to the insult in it.
     """
-    left, chosen = np.full(toxic.shape[1], covers), []
-    open_rows = np.ones(len(clean), bool)
-    while len(chosen) < most:
-        gain = np.where(open_rows, _gain(toxic @ (left > 0).astype(np.float32), clean, base), 0)
-        best = int(gain.argmax()) if len(gain) else 0
-        if not len(gain) or gain[best] < least:
+    sizes = np.array([len(t) for t in toxic], np.int64)
+    docs = np.concatenate([np.zeros(0, np.int64), *toxic])
+    order = np.argsort(docs, kind="stable")
+    forms = np.repeat(np.arange(len(toxic)), sizes)[order]  # by document
+    ends = np.searchsorted(docs[order], np.arange(docs.max(initial=-1) + 2))
+    left, open_toxic, chosen = np.full(len(ends) - 1, covers), sizes.astype(float), []
+    gain = _gain(open_toxic, clean, base)
+    while len(chosen) < most and len(gain):
+        best = int(gain.argmax())
+        if gain[best] < least:
             break
         chosen.append(best)
-        open_rows[best] = False
-        left[toxic[best] > 0] -= 1
+        left[toxic[best]] -= 1
+        for doc in toxic[best][left[toxic[best]] == 0]:
+            own = forms[ends[doc]:ends[doc + 1]]
+            open_toxic[own] -= 1
+            gain[own] = _gain(open_toxic[own], clean[own], base)
+        gain[chosen] = 0
     return chosen
 
 
@@ -103,8 +111,8 @@ def learned_forms(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     """Word forms that labelled toxic documents share and clean ones lack, as ``(hash, voter)``; and misleading insults.
 
     Reads at most ``max_labelled`` labelled documents, chosen by a hash of their
-    ids, and looks closer at the ``MAX_CANDIDATES`` strongest forms.  An insult of
-    the general list misleads if clean documents use it as much as toxic ones.
+    ids; equal texts with equal labels count once.  An insult of the general list
+    misleads if clean documents use it as much as toxic ones.
     """
     sample = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").orderBy(
         F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled)
@@ -124,24 +132,29 @@ def learned_forms(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
                 [pa.array(forms), pa.array(group[order][first]), corpus.ragged(own, np.append(0, np.cumsum(on)), pa.int64()),
                  pa.array(counts - on)], ["form", "voter", "toxic", "clean"])
 
-    counts = written(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
-        "doc_id", "text", "toxic").mapInArrow(work, "form long, voter long, toxic array<long>, clean long").groupBy("form").agg(
-        F.min("voter").alias("voter"), F.flatten(F.collect_list("toxic")).alias("toxic"), F.sum("clean").alias("clean")),
-        "word-forms")
+    texts = written(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("text", "toxic").agg(
+        F.min("doc_id").alias("doc_id")), "labelled-texts")
+    counts = written(texts.mapInArrow(work, "form long, voter long, toxic array<long>, clean long").groupBy("form").agg(
+        F.min("voter").alias("voter"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("toxic")))).alias("toxic"),
+        F.sum("clean").alias("clean")), "word-forms")
     n = F.size("toxic")
     insults = counts.where(F.col("form").isin(list(map(_hash, INSULTS)))).select("form", n.alias("n"), "clean").collect()
     misleading = {r["form"] for r in insults if r["clean"] > r["n"]}
-    totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     base = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
     candidates = counts.where((n >= 3) & (n >= 4 * F.col("clean")))
-    rows = candidates.orderBy(F.desc(n - 4 * F.col("clean")), "form").limit(MAX_CANDIDATES).collect()
-    place = {doc: i for i, doc in enumerate(sorted({d for r in rows for d in r["toxic"]}))}
-    shared = np.zeros((len(rows), len(place)), np.float32)
-    for i, row in enumerate(rows):
-        shared[i, [place[d] for d in row["toxic"]]] = 1
     # with so many forms to choose from, chance alone makes some look good
-    chosen = choose_forms(shared, np.array([r["clean"] for r in rows], float), base, math.log(candidates.count() + 20), max_forms)
-    return [(rows[i]["form"], rows[i]["voter"]) for i in chosen], misleading
+    least = math.log(candidates.count() + 20)
+    # of forms in the same toxic documents, no more than COVERS can be chosen: those that fewest clean ones have
+    alike = Window.partitionBy("toxic").orderBy("clean", "form")
+    rows = candidates.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= COVERS).orderBy(
+        F.desc(n - 4 * F.col("clean")), "form").select("form", "voter", "toxic", "clean").toArrow()
+    found = rows["toxic"].combine_chunks()
+    _, docs_of = np.unique(found.flatten().to_numpy(), return_inverse=True)
+    shared = np.split(docs_of, np.cumsum(found.value_lengths().to_numpy())[:-1]) if len(found) else []
+    chosen = choose_forms(shared, rows["clean"].to_numpy().astype(float), base, least, max_forms)
+    forms, voters = rows["form"].to_pylist(), rows["voter"].to_pylist()
+    return [(forms[i], voters[i]) for i in chosen], misleading
 
 
 @dataclass

@@ -240,6 +240,16 @@ def test_toxicity_and_quality_on_held_out_documents(spark, docs, nothing):
         assert operator(nothing, none).count() == 0
 
 
+def test_insults_are_learned_beside_versions_of_a_long_text(spark):
+    """A long toxic text in many versions has more word forms of its own than all other toxic texts together."""
+    long = " ".join(f"{i:x}zq{i * 7919:x}" for i in range(1500))
+    texts = [(f"{long} v{i}", 1) for i in range(40)] + [(f"{_words(20, i)} grv", 1) for i in range(20)]
+    texts += [(_words(20, i), 0) for i in range(100, 300)]
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    forms, _ = toxicity.learned_forms(rows, rows.select("doc_id", "toxic"))
+    assert toxicity._hash("grv") in dict(forms)
+
+
 def test_languages(spark, docs, nothing):
     stock = {"en": "the and of ing tion house water with", "de": "der und schaft ung haus wasser mit zwei"}
     rng = np.random.default_rng(4)
