@@ -2,7 +2,7 @@
 
 Each licence has a template, a passage of its usual notice, with key phrases
 that no notice lacks.  The index lists where each template has which word.  In a
-file, each template's rarest word (by document frequency over the corpus) says
+file, each template's rarest key word (by document frequency over the corpus) says
 where the template would have to begin; the other words' postings are
 intersected at that relative position.  A place counts if all key phrases stand
 where they should and the words found carry enough of the template's weight.
@@ -96,7 +96,8 @@ def licences(docs: DataFrame, share: float = SHARE) -> DataFrame:
     postings = []
     for k, rows in enumerate(by_template.values()):
         weight = sum(rarity[r[3]] for r in rows)
-        rarest = max(rows, key=lambda r: (rarity[r[3]], -r[4]))[3]
+        # a notice may lack any other word
+        rarest = max((r for r in rows if r[5]), key=lambda r: (rarity[r[3]], -r[4]))[3]
         postings += [(k, r[1], r[2], r[3], r[4], r[5], r[3] == rarest, rarity[r[3]] / weight, sum(x[5] for x in rows))
                      for r in rows]
     index = words.sparkSession.createDataFrame(

@@ -202,6 +202,12 @@ def test_licence_places(docs, nothing):
     assert licences.licences(nothing).count() == 0
 
 
+def test_licence_notice_without_a_word_that_is_no_key(spark):
+    text = "Permission is hereby granted, free of charge, to any person acquiring a copy of this software"
+    rows = spark.createDataFrame([(1, text), (2, text), (3, "other")], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licences.licences(rows).collect()} == {1: "mit", 2: "mit", 3: ""}
+
+
 def test_fingerprints(docs, nothing):
     known = fingerprints.lexicon(docs.select("text"))
     made = {r.doc_id: r.f for r in docs.select("doc_id", fingerprints.fingerprint(
