@@ -22,8 +22,8 @@ from gaussfit.llm import corpus, words
 MAX_LEARNED = 1500
 #: Bytes in a sequence, and bits of the table that sequences are hashed into.
 SEQUENCE, TABLE_BITS = 4, 16
-#: Languages that one document may have, and what each costs in log-likelihood for a document of n words, by log(n).
-MAX_LANGUAGES, PENALTY = 3, 3.0
+#: What each further language costs in log-likelihood for a document of n words, by log(n).
+PENALTY = 3.0
 ROUNDS = 12
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -103,7 +103,9 @@ def mixtures(scores: np.ndarray, firsts: np.ndarray, penalty: float = PENALTY) -
     full, _ = _share(likely, text, firsts, sizes, np.full((len(firsts), scores.shape[1]), 1 / scores.shape[1]), ROUNDS)
     order = np.argsort(-full, axis=1, kind="stable")
     best, best_value = np.zeros_like(full), np.full(len(firsts), -np.inf)
-    for count in range(1, min(MAX_LANGUAGES, scores.shape[1]) + 1):
+    for count in range(1, scores.shape[1] + 1):
+        if (best_value >= -penalty * (count - 1) * np.log(sizes + 1)).all():
+            break  # no log-likelihood is above 0, so more languages cannot make up for their penalty
         start = np.zeros_like(full)
         np.put_along_axis(start, order[:, :count], np.maximum(np.take_along_axis(full, order[:, :count], 1), 1e-3), 1)
         start /= start.sum(axis=1, keepdims=True)

@@ -269,6 +269,13 @@ def test_languages(spark, docs, nothing):
     assert languages.languages_of(docs, languages.language_models(nothing)).where("lang_pred != 'und'").isEmpty()
 
 
+def test_a_text_in_more_than_three_languages():
+    scores = np.full((400, 5), -20.0)
+    scores[np.arange(400), np.arange(400) // 100] = -5
+    shares = languages.mixtures(scores, np.array([0]))
+    assert np.allclose(shares, [[0.25, 0.25, 0.25, 0.25, 0]], atol=0.01)
+
+
 def test_revisits(spark):
     day = datetime.datetime(2024, 1, 1)
     rows = [(1, "http://www.A.org:80/x?b=2&utm_source=z&a=1#top", 0, 200, {"etag": '"1"', "content-type": "text/html", "date": "d0"}),
