@@ -125,9 +125,12 @@ def _similar(a: str, b: str, similarity: float) -> str:
 
 
 def _against_pivots(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links of a few documents of each bucket with the others in it."""
+    """Links of a few documents of each bucket with the others in it.
+
+    Documents have one order for all buckets, so that buckets which share members mostly share pivots too.
+    """
     pivots = members.groupBy("bucket").agg(F.array_distinct(F.array(*[
-        F.min_by("doc", F.xxhash64("doc", "bucket", F.lit(k))) for k in range(PIVOTS)])).alias("pivots"))
+        F.min_by("doc", F.xxhash64("doc", F.lit(k))) for k in range(PIVOTS)])).alias("pivots"))
     star = members.join(pivots.select("bucket", F.explode("pivots").alias("pivot")), "bucket").where(
         "doc != pivot").select("doc", "pivot").distinct()
     # the pivot's set first: a pivot with many partners is only copied there, and compared where the others lie
