@@ -2,11 +2,10 @@
 
 A fingerprint uses only terms whose inverse document frequency lies in a band:
 very common terms say nothing, very rare ones are often slips or names.  The
-distinct terms are sorted and hashed several times, each time with another
-random part of the lexicon, so that an edit changes some of the hashes and
-leaves others.  The parts of one hash are nested, each half of the one before;
-a text is hashed with the smallest that still has any of its terms, which suits
-short and long texts alike.
+distinct terms are sorted and hashed several times, each time those within another
+fixed random subset of the lexicon, so that an edit changes some of the hashes
+and leaves others.  Subsets come in several sizes: small ones tell how alike long
+texts are, large ones do so for short texts.
 
 Everything runs as SQL expressions on the documents' rows.  The lexicon is a
 bitmap of fixed size, whatever the corpus.
@@ -17,29 +16,31 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaussfit.llm import corpus
 from gaussfit.llm.licences import WORD, lower_ascii
-from gaussfit.workspace import written
 
 #: Terms count if at least and at most this share of all documents has them.
 BAND = (0.002, 0.05)
-#: Hashes of a fingerprint, and hexadecimal digits of each.
-HASHES, DIGITS = 24, 8
+#: Subsets of each size, and hexadecimal digits of each one's hash.
+SUBSETS, DIGITS = 16, 4
+#: Sizes of the subsets: 1 / 2 to this power of the lexicon.
+SIZES = (1, 3, 5, 7, 9, 11, 13)
 #: Bits of the lexicon.  A term outside of the band that shares a bit with one inside counts as well, always.
 LEXICON_BITS = 1 << 19
 
-#: Terms are numbers below this; each hash looks at the terms around a corner of that range.
-_RANGE = 1 << 62
-_CORNERS = np.random.Generator(np.random.PCG64(11)).integers(0, _RANGE, HASHES, np.int64).tolist()
+#: Terms are numbers of this many bits; a subset has those that begin like one of these random numbers.
+_BITS = 62
+_CORNERS = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << _BITS, SUBSETS, np.int64).tolist()
+#: Digits before the subsets' hashes, for all terms.
+_WHOLE = 16
 
 
 def terms(text: Column) -> Column:
     """The distinct words of a text as non-negative 64-bit numbers, sorted."""
     words = F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0))
-    numbers = F.transform(F.array_distinct(words), lambda w: F.xxhash64(w).bitwiseAND(F.lit(_RANGE - 1)))
+    numbers = F.transform(F.array_distinct(words), lambda w: F.xxhash64(w).bitwiseAND(F.lit((1 << _BITS) - 1)))
     return F.array_sort(numbers)
 
 
@@ -67,24 +68,27 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def fingerprint(text: Column, known: Column) -> Column:
-    """``HASHES`` hashes of ``text`` in one string; equal texts have the same, a text without words an empty one.
+    """A hash of all terms of ``text`` and one for each subset of the lexicon, in one string.
 
-    A text that has words but none within the band is hashed with all of them.
+    A subset without any of the terms has dashes.  Equal texts have the same
+    fingerprint, a text without words an empty one.  A text that has words but none
+    within the band is hashed with all of them.
     """
     def within(term: Column) -> Column:
         place = term % LEXICON_BITS
         return F.getbit(F.element_at(known, (F.floor(place / 64) + 1).cast("int")), (place % 64).cast("int")) == 1
 
-    def hashed(own: Column, corner: Column) -> Column:
-        # the parts around a corner: terms that share ever more leading bits with it
-        nearest = F.array_min(F.transform(own, lambda t: t.bitwiseXOR(corner)))
-        part = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(nearest)))
-        chosen = _once(part, lambda p: F.filter(own, lambda t: t.bitwiseXOR(corner) < p))
-        return F.substring(F.lpad(F.hex(F.xxhash64(chosen)), 16, "0"), 1, DIGITS)
+    def hashed(part: Column, digits: int) -> Column:
+        return F.when(F.size(part) > 0, F.substring(F.lpad(F.hex(F.xxhash64(part)), 16, "0"), 1, digits)).otherwise("-" * digits)
+
+    def subsets(own: Column, corner: Column, sizes: tuple[int, ...]) -> Column:
+        # a smaller subset around a corner lies within the larger ones
+        inside = F.filter(own, lambda t: t.bitwiseXOR(corner) < F.lit(1 << (_BITS - sizes[0])))
+        return _once(inside, lambda part: F.concat(hashed(part, DIGITS), subsets(part, corner, sizes[1:])) if sizes[1:] else hashed(part, DIGITS))
 
     def whole(own: Column) -> Column:
-        hashes = F.transform(F.array(*map(F.lit, _CORNERS)), lambda corner: hashed(own, corner))
-        return F.when(F.size(own) > 0, F.array_join(hashes, "")).otherwise(F.lit(""))
+        hashes = F.transform(F.array(*map(F.lit, _CORNERS)), lambda corner: subsets(own, corner, SIZES))
+        return F.when(F.size(own) > 0, F.concat(hashed(own, _WHOLE), F.array_join(hashes, ""))).otherwise(F.lit(""))
 
     def counted(every: Column) -> Column:
         return _once(F.filter(every, within), lambda band: F.when(F.size(band) > 0, band).otherwise(every))
@@ -93,55 +97,31 @@ def fingerprint(text: Column, known: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The part of two fingerprints' hashes that agree, from 0 to 1."""
-    def same(i: Column) -> Column:
-        return one.substr(i * DIGITS + 1, F.lit(DIGITS)) == other.substr(i * DIGITS + 1, F.lit(DIGITS))
-
-    return F.size(F.filter(F.sequence(F.lit(0), F.lit(HASHES - 1)), same)) / F.lit(float(HASHES))
-
+    """How alike two texts are by their fingerprints, from 0 to 1.
 
-def next_documents(ids: DataFrame) -> DataFrame:
-    """``doc_id, next_id``: the id that follows each in descending order, the first one after the last.
-
-    Ids are dealt out by range; only one row for each range is looked at as a whole.
+    The share of agreeing hashes, among subsets that hold a term of either text.
+    Subsets of one size are looked at: the smallest of which at least half do so.
     """
-    dealt = written(ids.where("doc_id IS NOT NULL").select("doc_id").distinct().repartitionByRange(F.desc("doc_id")).select(
-        "doc_id", F.spark_partition_id().alias("part")), "id-ranges")
-    inside = dealt.withColumn("next_id", F.lead("doc_id").over(Window.partitionBy("part").orderBy(F.desc("doc_id"))))
-    heads = dealt.groupBy("part").agg(F.max("doc_id").alias("head"))
-    order = Window.orderBy("part")
-    heads = heads.select("part", F.coalesce(F.lead("head").over(order), F.max("head").over(Window.partitionBy())).alias("after"))
-    return inside.join(heads, "part").select("doc_id", F.coalesce("next_id", "after").alias("next_id"))
-
+    def compared(size: int) -> tuple[Column, Column]:
+        def hashed(of: Column, subset: Column) -> Column:
+            return of.substr(subset * DIGITS * len(SIZES) + _WHOLE + 1 + DIGITS * size, F.lit(DIGITS))
 
-def with_edits(docs: DataFrame, chain: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``, ``n_chars``) with ``edited``: the last third of the text replaced.
+        pairs = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: F.struct(
+            hashed(one, i).alias("one"), hashed(other, i).alias("other")))
+        held = F.filter(pairs, lambda x: (x["one"] != "-" * DIGITS) | (x["other"] != "-" * DIGITS))
+        return F.size(held), F.size(F.filter(held, lambda x: x["one"] == x["other"]))
 
-    The last ``floor(n_chars / 3)`` characters give way to the first as many, or
-    all, of the next document in ``chain``.  Each document sends on only what is taken of it.
-    """
-    taken = chain.join(docs.select("doc_id", F.floor(F.col("n_chars") / 3).cast("int").alias("n")), "doc_id").select(
-        F.col("next_id").alias("doc_id"), F.col("doc_id").alias("by"), "n")
-    heads = docs.select("doc_id", "text").join(written(taken, "taken"), "doc_id").groupBy(F.col("by").alias("doc_id")).agg(
-        F.min(F.substring("text", F.lit(1), F.col("n"))).alias("head"))
-    kept = F.substring("text", F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 3)).cast("int"))
-    return docs.join(heads, "doc_id", "left").withColumn("edited", F.concat(kept, F.coalesce("head", F.lit("")))).drop("head")
+    result = F.when(compared(0)[0] > 0, compared(0)[1] / compared(0)[0])
+    for size in range(1, len(SIZES)):
+        held, same = compared(size)
+        result = F.when(held * 2 >= SUBSETS, same / held).otherwise(result)
+    return F.when(one == other, 1.0).otherwise(F.coalesce(result, F.lit(0.0)))
 
 
-def documents_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of an edited copy of each, and how alike they are.
+def fingerprints(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
+    """``doc_id, fingerprint`` for every row of ``docs``; the lexicon comes from the same documents.
 
-    ``near_edited`` compares a document with its edited copy, ``near_next`` with
-    the next document.  A null text counts as empty; a row without an id has no next one.
+    A null text counts as empty.
     """
-    docs = corpus.read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("n_chars", F.char_length("text").cast("long"))
-    known, chain = lexicon(docs), written(next_documents(docs), "next-documents")
-    made = written(with_edits(docs, chain).select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("text"), known).alias("fingerprint"),
-        fingerprint(F.col("edited"), known).alias("edited_fingerprint")), "fingerprints")
-    following = chain.join(made.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next")), "next_id")
-    return made.join(following, "doc_id", "left").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        F.coalesce(likeness(F.col("fingerprint"), F.col("next")), F.lit(0.0)).alias("near_next"))
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", fingerprint(text, lexicon(docs.select(text.alias("text")), band)).alias("fingerprint"))
