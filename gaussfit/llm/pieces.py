@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -58,12 +59,12 @@ class Pieces:
     _seen: dict = field(default_factory=dict, repr=False)
 
     @classmethod
-    def load(cls, path: str | None = None, merge_order: bool = True) -> Pieces:
+    def load(cls, path: str | None = None) -> Pieces:
         """Reads a ``.model`` file, by default ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR``.
 
-        Models made by merging store the order of merges instead of chances.
-        With ``merge_order``, the k-th piece gets the logarithm of its chance by
-        Zipf's law, ``-log(k + 1)`` less that of the sum over all pieces.
+        Models made by merging store the order of merges, in whole numbers, instead
+        of chances.  There the k-th piece gets the logarithm of its chance by Zipf's
+        law, ``-log(k + 1)`` less that of the sum over all pieces.
         """
         import sentencepiece
 
@@ -72,7 +73,7 @@ class Pieces:
         scores = np.array([model.get_score(i) for i in ids])
         usable = np.array([not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
                            for i in ids])
-        if merge_order:
+        if (scores[usable] == np.round(scores[usable])).all():
             ranks = np.argsort(np.argsort(-scores[usable], kind="stable")) + 1
             scores = np.full(len(scores), -np.inf)
             scores[usable] = -np.log(ranks + 1) - np.log(np.sum(1 / (np.arange(usable.sum()) + 2)))
@@ -197,6 +198,8 @@ def n_best(pieces: Pieces, chunks: list[str], n: int) -> list[tuple[float, list[
     Backward A* search: a partial path's priority is its own score plus the
     forward score of the place that it has reached, so complete paths come out
     best first.  Equal scores are ordered by the order in which they were found.
+    Only the first ``n`` paths that reach a place go on, since the others there can
+    complete no better ones; long runs of one character thus take linear time.
     """
     forward = [_forward(pieces, c) for c in chunks]
     before = np.append(0, np.cumsum([best[-1] for best, _ in forward])).tolist()
@@ -204,7 +207,7 @@ def n_best(pieces: Pieces, chunks: list[str], n: int) -> list[tuple[float, list[
         return [(0.0, [])]
     last = len(chunks) - 1
     queue = [(-before[-1], 0, 0.0, last, len(chunks[last]), None)]
-    found, made = [], 0
+    found, made, reached = [], 0, Counter()
     while queue and len(found) < n:
         _, _, score, k, place, path = heapq.heappop(queue)
         while place == 0 and k > 0:
@@ -216,6 +219,9 @@ def n_best(pieces: Pieces, chunks: list[str], n: int) -> list[tuple[float, list[
                 codes[own].append(code)
             found.append((score, codes))
             continue
+        reached[k, place] += 1
+        if reached[k, place] > n:
+            continue
         best, arcs = forward[k]
         for start, code, gain in arcs[place]:
             made += 1

@@ -7,6 +7,7 @@ import datetime
 import hashlib
 import itertools
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -208,15 +209,32 @@ def test_licence_notice_without_a_word_that_is_no_key(spark):
     assert {r.doc_id: r.labels for r in licences.licences(rows).collect()} == {1: "mit", 2: "mit", 3: ""}
 
 
-def test_fingerprints(docs, nothing):
-    known = fingerprints.lexicon(docs.select("text"))
-    made = {r.doc_id: r.f for r in docs.select("doc_id", fingerprints.fingerprint(
-        F.coalesce("text", F.lit("")), known).alias("f")).where("doc_id != 6 AND doc_id != 7").collect()}
-    assert made[1] == made[2] and made[3] == made[4] == made[5] == "" and made[1] != made[11]
-    chain = dict(fingerprints.next_documents(docs).collect())
-    ids = sorted(TEXTS, reverse=True)
-    assert chain == dict(zip(ids, ids[1:] + ids[:1]))
-    assert fingerprints.next_documents(nothing).count() == 0
+def test_fingerprints_match_plain_sets(docs, nothing):
+    band = (0.1, 0.4)
+    sets = {(r.doc_id, r.text): frozenset(r.t) for r in docs.select(
+        "doc_id", "text", fingerprints.terms(F.coalesce("text", F.lit(""))).alias("t")).collect()}
+    n = docs.count()
+    counts = Counter(t for r in docs.select(fingerprints.terms(F.coalesce("text", F.lit(""))).alias("t")).collect() for t in r.t)
+    places = {t % fingerprints.LEXICON_BITS for t, c in counts.items() if band[0] * n <= c <= band[1] * n}
+    made = fingerprints.fingerprints(docs, band).withColumnRenamed("fingerprint", "f").distinct()
+    pairs = made.alias("x").join(made.alias("y"), F.lit(True)).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), fingerprints.likeness(F.col("x.f"), F.col("y.f")).alias("near"))
+    used = {i: frozenset(t for t in own if t % fingerprints.LEXICON_BITS in places) or own for (i, _), own in sets.items()}
+
+    def near(one, other):
+        result = 0.0
+        for size in fingerprints.SIZES:
+            parts = [[frozenset(t for t in own if t >> (62 - size) == c >> (62 - size)) for own in (one, other)]
+                     for c in fingerprints._CORNERS]
+            held = [p for p in parts if p[0] or p[1]]
+            if held and (size == fingerprints.SIZES[0] or 2 * len(held) >= fingerprints.SUBSETS):
+                result = sum(p == q for p, q in held) / len(held)
+        return 1.0 if one == other else result
+
+    got = {(r.a, r.b): r.near for r in pairs.collect()}
+    assert len(got) == len(used) ** 2
+    assert got == {(a, b): pytest.approx(near(used[a], used[b])) for a in used for b in used}
+    assert fingerprints.fingerprints(nothing).count() == 0
 
 
 def _labelled(spark):
@@ -292,3 +310,9 @@ def test_revisits(spark):
         7: ("full", 7), 8: ("resolved", 7)}
     assert got[2].headers == {"etag": 'W/"1"', "content-type": "text/html", "date": "d1"}
     assert revisits.resolve_revisits(records.limit(0)).count() == 0
+
+
+def test_long_runs_of_one_character_are_encoded_in_linear_time():
+    made = pieces.Pieces(["x", "xx", "xxx", "\u2581"], np.array([-1.0, -2.0, -3.0, -1.0]), np.ones(4, bool))
+    found = pieces.n_best(made, ["x" * 20_000], 4)
+    assert [score for score, _ in found] == [-20_000.0] * 4
