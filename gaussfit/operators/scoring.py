@@ -16,6 +16,7 @@ from gaussfit.operators import batched
 from gaussfit.operators.models import (
     collect_models, current_models, make_model, valid_models,
 )
+from gaussfit.operators.nearest import BoxTree
 from gaussfit.operators.profiling import bounding_boxes, with_grid_cells
 
 # exp(-30) relative to the total weight mass is the stated truncation error;
@@ -62,6 +63,14 @@ def surface_slope(validated_queries: DataFrame, saved_models: DataFrame) -> Data
     )
 
 
+def nearest_sample_check(scored: DataFrame, clean: DataFrame) -> DataFrame:
+    """Each scored query beside the nearest curated point of its surface, however far that is."""
+    tree = BoxTree.over(clean, "surface_id", "point_id", ["z"])
+    return scored.join(tree.nearest(scored), ["surface_id", "x", "y"], "left").select(
+        "query_id", "surface_id", "prediction", F.col("nearest.point_id").alias("nearest_point_id"),
+        F.col("nearest.z").alias("nearest_z"), F.sqrt("d2").alias("distance"))
+
+
 def predict_truncated(validated_queries: DataFrame, saved_models: DataFrame,
                       exponent: float = TRUNCATION_EXPONENT) -> DataFrame:
     """Scores skipping units whose exponent exceeds ``exponent``.

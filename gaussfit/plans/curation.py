@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from gaussfit.operators import curation, profiling
+from gaussfit.operators import curation, profiling, repair
 from gaussfit.sources.tables import Tables
 from gaussfit.workspace import run_dir, written
 
@@ -55,6 +55,29 @@ WHERE rn = 1
 """
 
 
+def repair_training_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the points that fits can use, and a quarantine of those with gross height errors; returns the points."""
+    marked = written(repair.repair_points(clean_sample_points(spark, folder), Tables(spark, folder).surfaces), "repair")
+    out = run_dir(spark, "repaired")
+    marked.where("NOT gross").drop("gross").write.parquet(f"{out}/points")
+    marked.where("gross").drop("gross").write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/points")
+
+
+# Coordinates exchanged where only that brings a point near the declared
+# extent; heights over ten quartile distances outside the quartiles dropped.
+REPAIR_TRAINING_POINTS_SQL = "WITH clean AS (" + CLEAN_SAMPLE_POINTS_SQL + """),
+q AS (SELECT surface_id, quantile_cont(z, 0.25) AS q1, quantile_cont(z, 0.75) AS q3 FROM clean GROUP BY surface_id),
+e AS (SELECT surface_id, 2 * x_min - x_max AS x0, 2 * x_max - x_min AS x1, 2 * y_min - y_max AS y0, 2 * y_max - y_min AS y1
+      FROM surfaces WHERE isfinite(x_min) AND isfinite(x_max) AND isfinite(y_min) AND isfinite(y_max)),
+m AS (SELECT c.*, q1, q3, coalesce(NOT (x BETWEEN x0 AND x1 AND y BETWEEN y0 AND y1)
+                                   AND y BETWEEN x0 AND x1 AND x BETWEEN y0 AND y1, false) AS swapped
+      FROM clean c JOIN q USING (surface_id) LEFT JOIN e USING (surface_id))
+SELECT point_id, surface_id, CASE WHEN swapped THEN y ELSE x END AS x, CASE WHEN swapped THEN x ELSE y END AS y, z, swapped
+FROM m WHERE q1 = q3 OR z BETWEEN q1 - 10 * (q3 - q1) AND q3 + 10 * (q3 - q1)
+"""
+
+
 def point_history(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the table of all valid point versions, from which any earlier training set can be restored."""
     t = Tables(spark, folder)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaussfit.operators import queries, scoring
+from gaussfit.operators import queries, scoring, volumes
 from gaussfit.plans.curation import CLEAN_SAMPLE_POINTS_SQL, SURFACE_EXTENTS_SQL, clean_points
 from gaussfit.plans.models import CURRENT_UNITS_SQL, SELECT_LATEST_MODEL_SQL, VALID_MODELS_SQL
 from gaussfit.sources.tables import Tables
+from gaussfit.workspace import written
 
 
 def validated_queries(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +71,26 @@ FROM q LEFT JOIN current c ON c.surface_id = q.surface_id LEFT JOIN d ON d.query
 """
 
 
+def nearest_sample_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions beside measured heights, to see where a model strays from the survey or has no data near."""
+    return scoring.nearest_sample_check(
+        written(score_query_points(spark, folder), "scored-queries"), written(clean_points(spark, folder), "curated-points"))
+
+
+NEAREST_SAMPLE_CHECK_SQL = "WITH clean AS (" + CLEAN_SAMPLE_POINTS_SQL + "), scored AS (" + SCORE_QUERY_POINTS_SQL + """),
+n AS (SELECT query_id, min((sqrt((s.x - c.x) * (s.x - c.x) + (s.y - c.y) * (s.y - c.y)), c.point_id, c.z)) AS near
+      FROM scored s JOIN clean c USING (surface_id) GROUP BY query_id)
+SELECT query_id, surface_id, prediction, near[2] AS nearest_point_id, near[3] AS nearest_z, near[1] AS distance
+FROM scored LEFT JOIN n USING (query_id)
+"""
+
+
+def cut_fill_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Earth moved between consecutive models of each surface, as for a quarry that is surveyed again."""
+    t = Tables(spark, folder)
+    return volumes.cut_fill_volumes(t.saved_models, t.surfaces)
+
+
 def predict_truncated(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return scoring.predict_truncated(queries.usable_queries(t.query_points, "y"), t.saved_models)

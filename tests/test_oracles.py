@@ -15,6 +15,8 @@ CASES = {
     "clean_sample_points": (curation.clean_sample_points, curation.CLEAN_SAMPLE_POINTS_SQL),
     "point_history": (curation.point_history, curation.POINT_HISTORY_SQL),
     "surface_slope": (scoring.surface_slope, scoring.SURFACE_SLOPE_SQL),
+    "nearest_sample_check": (scoring.nearest_sample_check, scoring.NEAREST_SAMPLE_CHECK_SQL),
+    "repair_training_points": (curation.repair_training_points, curation.REPAIR_TRAINING_POINTS_SQL),
     "sample_point_quarantine": (curation.sample_point_quarantine, curation.SAMPLE_POINT_QUARANTINE_SQL),
     "file_ingest_summary": (curation.file_ingest_summary, curation.FILE_INGEST_SUMMARY_SQL),
     "ingest_latency_report": (curation.ingest_latency_report, curation.INGEST_LATENCY_REPORT_SQL),
