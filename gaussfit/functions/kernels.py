@@ -95,6 +95,26 @@ def _append(batch, rows, columns: dict[str, pa.Array]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
+class Held:
+    """Models at hand in a task, read like a broadcast variable."""
+
+    def __init__(self, value: dict):
+        self.value = value
+
+
+def stored_models(rows: pa.Table, centres_only: bool) -> dict:
+    """The kernels' model table from rows of saved models and their ``model_key``."""
+    table: dict = {}
+    for r in rows.to_pylist():
+        C, s = np.array(r["centers"], dtype=np.float64), np.array(r["sigma"], dtype=np.float64)
+        model = (r["model_id"], C, 1.0 / (s * s), np.array(r["coefficients"], dtype=np.float64), r["intercept"])
+        if centres_only:
+            table[r["model_key"]] = C
+        else:
+            table.setdefault(r["model_key"], []).append(model)
+    return table
+
+
 def nearest_batches(batches, models, key_col, feature_cols):
     """Appends ``unit`` (nearest centre, ties to the lowest index) and ``d2``.
 

@@ -1,23 +1,28 @@
 """Spark wrappers around the Arrow-batch kernels.
 
 Model parameters (centres, widths, weights) are small: O(k * d) numbers per
-model.  They reach the tasks through broadcast variables, after a size check:
-when all models together exceed ``MAX_BROADCAST_BYTES`` they are split into
-chunks that each fit, and each chunk scores only the rows of its own keys.
-No path shuffles the scored rows.
+model.  Fitted models of one run reach the tasks through broadcast variables, as
+do saved models while there are few; when they exceed ``MAX_BROADCAST_BYTES`` they
+are split into chunks that each fit, and each chunk scores only the rows of its own
+keys.  Larger collections of saved models stay a table (:class:`StoredModels`) and
+meet the rows of their keys in a shuffle.
 """
 
 from __future__ import annotations
 
 import functools
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaussfit.functions import kernels
+from gaussfit.workspace import written
 
 # Python workers need not have this package installed: the kernels travel
 # with the task.
@@ -65,8 +70,48 @@ def release(held: list) -> None:
         held.pop().unpersist(blocking=False)
 
 
-def _run(df: DataFrame, table: dict, key_col: str, fn, schema, limit: int,
+@dataclass
+class StoredModels:
+    """Models that are not sent to every task: a table ``model_key, model_id, centers, sigma, coefficients, intercept``."""
+
+    rows: DataFrame
+    centres_only: bool = False
+
+
+#: Rows that meet their key's models at a time.
+SLICE_ROWS = 20_000
+
+
+def _meet(df: DataFrame, stored: StoredModels, key_col: str, fn, schema) -> DataFrame:
+    """``fn`` over the rows of each key and its models, brought together by a shuffle.
+
+    A key with many rows is cut into slices, each with its own copy of the key's models.
+    """
+    df = written(df, "rows-to-score")
+    slices = df.groupBy(F.col(key_col).alias("_met")).agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).cast("int").alias("_slices"))
+    rows = df.join(slices, df[key_col].eqNullSafe(slices["_met"])).withColumn(
+        "_slice", F.pmod(F.xxhash64(*df.columns), F.col("_slices")).cast("int")).drop("_slices")
+    cut = slices.select(F.col("_met").alias("_own"), F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
+    copies = stored.rows.join(cut, F.col("model_key") == F.col("_own"))
+    nothing, centres_only = to_arrow_schema(schema).empty_table(), stored.centres_only
+
+    def work(key, left, right):
+        models = kernels.Held(kernels.stored_models(right, centres_only))
+        found = list(fn(left.drop_columns(["_met", "_slice"]).to_batches(), models=models))
+        if not found:
+            return nothing
+        table = pa.Table.from_batches(found)
+        if "part" in table.column_names:  # partial results of a task are told apart by their slices
+            table = table.set_column(table.column_names.index("part"), "part", pa.array([key[1].as_py()] * len(table), pa.int64()))
+        return table
+
+    return rows.groupBy("_met", "_slice").cogroup(copies.groupBy("_own", "_slice")).applyInArrow(work, schema)
+
+
+def _run(df: DataFrame, table: dict | StoredModels, key_col: str, fn, schema, limit: int,
          held: list | None = None) -> DataFrame:
+    if isinstance(table, StoredModels):
+        return _meet(df, table, key_col, fn, schema)
     spark = df.sparkSession
 
     def broadcast(value):

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaussfit.functions.columns import is_finite
-from gaussfit.operators.batched import make_model
+from gaussfit.operators.batched import StoredModels, make_model
+
+#: Units of all models together that may be sent to every task, 32 bytes each.
+COLLECTED_UNITS = 1_000_000
 
 MODEL_COLUMNS = ["model_id", "surface_id", "trained_at", "intercept", "centers", "sigma",
                  "coefficients", "width_factor"]
@@ -92,15 +95,18 @@ def model_units(models: DataFrame) -> DataFrame:
     )
 
 
-def collect_models(models: DataFrame, key: str = "surface_id") -> dict:
-    """``key -> [model tuple]`` on the driver, for the scoring kernels.
+def collect_models(models: DataFrame, key: str = "surface_id") -> dict | StoredModels:
+    """The models of each ``key`` in the form that the scoring kernels take.
 
-    The rows are fitted parameters, O(k * d) numbers per model; the kernel
-    wrappers split the broadcast when they grow large.
+    Up to ``COLLECTED_UNITS`` units in all are read once, as ``key -> [model
+    tuple]``, and sent to the tasks; more stay a table that rows are joined with.
     """
+    columns = ["model_id", "centers", "sigma", "coefficients", "intercept"]
+    rows = models.select(F.col(key).cast("long").alias("model_key"), *columns)
+    if (models.agg(F.sum(F.size("centers"))).first()[0] or 0) > COLLECTED_UNITS:
+        return StoredModels(rows)
     table: dict = {}
-    rows = models.select(key, "model_id", "centers", "sigma", "coefficients", "intercept").collect()
-    for r in rows:
-        table.setdefault(int(r[key]), []).append(
+    for r in rows.collect():
+        table.setdefault(r["model_key"], []).append(
             make_model(r["model_id"], r["centers"], r["sigma"], r["coefficients"], r["intercept"]))
     return table

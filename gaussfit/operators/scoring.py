@@ -1,8 +1,8 @@
 """Scoring points with saved models, and the diagnostics built on it.
 
-Scoring is a narrow map: every row is evaluated where it lies, against the
-broadcast parameters of the model chosen for it, so no scored row is
-shuffled.  Only the reports that aggregate residuals shuffle, and then only
+Scoring is a narrow map while all models together are small: every row is
+evaluated where it lies, against the broadcast parameters of the model chosen for
+it.  Larger collections of models meet the rows in a shuffle.  Only the reports that aggregate residuals shuffle, and then only
 partial aggregates.
 """
 
@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from gaussfit.functions.columns import is_finite
 from gaussfit.operators import batched
-from gaussfit.operators.models import (
-    collect_models, current_models, make_model, valid_models,
-)
+from gaussfit.operators.models import collect_models, current_models, valid_models
 from gaussfit.operators.nearest import BoxTree
 from gaussfit.operators.profiling import bounding_boxes, with_grid_cells
 
@@ -231,25 +229,14 @@ def compare_model_versions(clean: DataFrame, saved_models: DataFrame) -> DataFra
     scored in one narrow pass with no join of predictions.
     """
     w = Window.partitionBy("surface_id").orderBy("trained_at", "model_id")
-    versions = (
-        valid_models(saved_models)
-        .withColumn("prev_model_id", F.lag("model_id").over(w))
-        .withColumn("prev_centers", F.lag("centers").over(w))
-        .withColumn("prev_sigma", F.lag("sigma").over(w))
-        .withColumn("prev_coefficients", F.lag("coefficients").over(w))
-        .withColumn("prev_intercept", F.lag("intercept").over(w))
-        .where(F.col("prev_model_id").isNotNull())
-    )
-    table: dict = {}
-    for r in versions.collect():
-        diff = make_model(
-            r["model_id"],
-            list(r["centers"]) + list(r["prev_centers"]),
-            list(r["sigma"]) + list(r["prev_sigma"]),
-            list(r["coefficients"]) + [-c for c in r["prev_coefficients"]],
-            r["intercept"] - r["prev_intercept"],
-        )
-        table.setdefault(int(r["surface_id"]), []).append(diff)
+    parts = ["model_id", "centers", "sigma", "coefficients", "intercept"]
+    versions = valid_models(saved_models).select("surface_id", *parts, F.lag(F.struct(*parts)).over(w).alias("prev")).where(
+        "prev IS NOT NULL").select(
+        "surface_id", F.col("prev.model_id").alias("prev_model_id"), "model_id",
+        F.concat("centers", "prev.centers").alias("centers"), F.concat("sigma", "prev.sigma").alias("sigma"),
+        F.concat("coefficients", F.transform("prev.coefficients", lambda c: -c)).alias("coefficients"),
+        (F.col("intercept") - F.col("prev.intercept")).alias("intercept"))
+    table = collect_models(versions)
     pairs = versions.select("surface_id", "prev_model_id", F.col("model_id").alias("next_model_id"))
     pts = clean.select("surface_id", "x", "y")
     scored = batched.score(pts, table, "surface_id", ["x", "y"]).where(F.col("model_key").isNotNull())

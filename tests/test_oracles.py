@@ -4,8 +4,11 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pytest
 
+from gaussfit.operators import batched
+from gaussfit.operators import models as saved
 from gaussfit.plans import curation, files, fitting, models, scoring, streams
 
 TABLES = ["surfaces", "sample_points", "query_points", "point_lines", "fit_requests",
@@ -56,6 +59,7 @@ CASES = {
     "stream_point_changes": (streams.stream_point_changes, files.MERGE_POINT_CHANGES_SQL),
     "stream_score_queries": (streams.stream_score_queries, scoring.ASOF_SCORE_QUERIES_SQL),
     "stream_daily_intake": (streams.stream_daily_intake, streams.STREAM_DAILY_INTAKE_SQL),
+    "stream_model_drift": (streams.stream_model_drift, streams.STREAM_MODEL_DRIFT_SQL),
 }
 
 
@@ -99,6 +103,28 @@ def test_matches_reference_sql(spark, data_dir, name, scale):
         assert all(_same(a, b) for a, b in zip(g, e)), (g, e)
 
 
+@pytest.mark.parametrize("name", ["score_query_points", "query_coverage", "asof_score_queries", "assign_centers", "compare_model_versions"])
+def test_models_too_large_to_send_give_the_same(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(saved, "COLLECTED_UNITS", 0)
+    monkeypatch.setattr(batched, "SLICE_ROWS", 150)
+    test_matches_reference_sql(spark, data_dir, name, "odd")
+
+
+@pytest.mark.parametrize("job, keys", [(models.output_weights, 2), (models.gram_sums, 3), (models.design_matrix, 2)])
+def test_sums_of_models_too_large_to_send(spark, data_dir, monkeypatch, job, keys):
+    def result():
+        rows = [tuple(r) for r in job(spark, os.path.join(data_dir, "sf0.001")).collect()]
+        return {r[:keys]: np.hstack(r[keys:]) for r in rows}
+
+    usual = result()
+    monkeypatch.setattr(saved, "COLLECTED_UNITS", 0)
+    monkeypatch.setattr(batched, "SLICE_ROWS", 40)
+    joined = result()
+    assert usual and usual.keys() == joined.keys()
+    size = max(np.abs(v).max() for v in usual.values())
+    assert all(np.allclose(v, joined[k], rtol=1e-6, atol=1e-9 * size) for k, v in usual.items())
+
+
 def test_fixed_center_fit_matches_numpy(spark, data_dir):
     import numpy as np
 
