@@ -239,15 +239,14 @@ R_SCHEMA = T.StructType([
 ])
 
 
-def least_squares(df: DataFrame, models: dict, key_col: str, feature_cols: list[str],
-                  label_col: str, limit: int = MAX_BROADCAST_BYTES,
-                  held: list | None = None) -> DataFrame:
-    """Minimum-norm weights (through the origin) of every model, by TSQR.
-
-    Each task folds its rows into one (k+1) x (k+1) R factor per model; the
-    factors are merged in a two-level tree (about sqrt(P) factors per merge
-    for P tasks), so no group ever holds more than O(sqrt(P) k^2) numbers and
-    no group holds points.  Returns ``model_key, unit_id, weight, rss, n``.
+def triangular_sums(df: DataFrame, models: dict | StoredModels, key_col: str, feature_cols: list[str],
+                    label_col: str, limit: int = MAX_BROADCAST_BYTES, held: list | None = None) -> DataFrame:
+    """What least squares need to know of all rows, as a few triangular factors ``R`` of each model.
+
+    ``R^T R`` of a model's stacked factors are its :func:`gram_sums`, but the factors
+    keep the digits that squaring loses.  Each task folds its rows into one
+    (k+1) x (k+1) factor per model, and about sqrt(P) factors of P tasks into one.
+    Factors of further rows can be added with the next ``part``.
     """
     import math
 
@@ -255,10 +254,24 @@ def least_squares(df: DataFrame, models: dict, key_col: str, feature_cols: list[
                            label_col=label_col)
     factors = _run(df, models, key_col, fn, R_SCHEMA, limit, held)
     buckets = max(1, int(math.ceil(math.sqrt(max(df.rdd.getNumPartitions(), 1)))))
-    merged = (factors.withColumn("bucket", F.pmod(F.col("part"), F.lit(buckets)))
-              .groupBy("model_key", "bucket").applyInPandas(
-                  kernels.qr_reduce_groups, R_SCHEMA))
-    return merged.groupBy("model_key").applyInPandas(kernels.qr_solve_groups, SOLVE_SCHEMA)
+    return (factors.withColumn("bucket", F.pmod(F.col("part"), F.lit(buckets)))
+            .groupBy("model_key", "bucket").applyInPandas(kernels.qr_reduce_groups, R_SCHEMA))
+
+
+def solve_triangular(factors: DataFrame) -> DataFrame:
+    """Minimum-norm weights (through the origin) from :func:`triangular_sums`: ``model_key, unit_id, weight, rss, n``."""
+    return factors.groupBy("model_key").applyInPandas(kernels.qr_solve_groups, SOLVE_SCHEMA)
+
+
+def least_squares(df: DataFrame, models: dict | StoredModels, key_col: str, feature_cols: list[str],
+                  label_col: str, limit: int = MAX_BROADCAST_BYTES,
+                  held: list | None = None) -> DataFrame:
+    """Minimum-norm weights (through the origin) of every model, by TSQR.
+
+    No group ever holds more than O(sqrt(P) k^2) numbers for P tasks, and no group
+    holds points.  Returns ``model_key, unit_id, weight, rss, n``.
+    """
+    return solve_triangular(triangular_sums(df, models, key_col, feature_cols, label_col, limit, held))
 
 
 def solve_weights(gram: DataFrame) -> DataFrame:

@@ -125,6 +125,16 @@ def test_sums_of_models_too_large_to_send(spark, data_dir, monkeypatch, job, key
     assert all(np.allclose(v, joined[k], rtol=1e-6, atol=1e-9 * size) for k, v in usual.items())
 
 
+def test_weights_from_sums_equal_those_from_points(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    direct = {(r.model_id, r.unit_id): r.weight for r in models.output_weights(spark, folder).collect()}
+    summed = {(r.model_id, r.unit_id): r.weight for r in models.solve_weights_from_sums(spark, folder).collect()}
+    assert direct.keys() == summed.keys()
+    for model in {m for m, _ in direct}:
+        own = np.array([(w, summed[k]) for k, w in sorted(direct.items()) if k[0] == model])
+        assert np.allclose(own[:, 0], own[:, 1], rtol=1e-6, atol=1e-6 * np.abs(own).max())
+
+
 def test_fixed_center_fit_matches_numpy(spark, data_dir):
     import numpy as np
 
