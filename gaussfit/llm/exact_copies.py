@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaussfit.llm import corpus, words
+from gaussfit.llm.licences import lower_ascii
 from gaussfit.workspace import written
 
 BLOCK_BYTES = 4096
@@ -135,12 +136,15 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns as they are.
+    """``docs`` with one document of each group of equal texts, all columns as they are.
 
-    Rows without an id cannot be told apart and stay.
+    Rows go by id and text, so another text under the same id stays.  Rows without
+    an id cannot be told apart and stay.
     """
-    dropped = exact_copies(docs, block_bytes).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = exact_copies(docs, block_bytes).where("NOT kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text")).distinct()
+    text = F.sha2(lower_ascii(F.coalesce(docs["text"], F.lit(""))), 256)
+    return docs.join(dropped, (docs["doc_id"] == F.col("_id")) & (text == F.col("_text")), "left_anti")
 
 
 def documents_exact_copies(spark: SparkSession, folder: str) -> DataFrame:

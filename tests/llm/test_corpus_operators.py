@@ -63,6 +63,12 @@ def test_exact_copies(docs, nothing):
     assert exact_copies.without_exact_copies(docs).columns == docs.columns
 
 
+def test_another_text_under_a_dropped_id_stays(spark):
+    rows = spark.createDataFrame([(5, "A"), (9, "a"), (5, "only here"), (None, "a")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.text) for r in exact_copies.without_exact_copies(rows).collect()) == [
+        (0, "a"), (5, "only here"), (9, "a")]
+
+
 def test_block_keys_that_collide_are_drawn_anew(spark):
     texts = [f"text number {i}" for i in range(12)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
