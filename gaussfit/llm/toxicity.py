@@ -38,8 +38,6 @@ ADDRESS = ("you", "your", "youre", "u", "du", "ihr", "tu", "toi", "vous", "usted
 
 #: Labelled documents that the word forms are learned from, and documents that the classifier is trained on.
 MAX_LABELLED, MAX_TRAINED = 12_000, 20_000
-#: Word forms kept from the labelled documents.
-MAX_FORMS = 400
 #: Chosen word forms that explain a toxic document.
 COVERS = 3
 #: Beginnings of words that count as word forms, in bytes.
@@ -77,11 +75,12 @@ def _gain(toxic, clean, base: float):
     return np.where((toxic >= 4 * clean) & (toxic > 4 * base * n), np.nan_to_num(gain), 0)
 
 
-def choose_forms(toxic: list[np.ndarray], clean: np.ndarray, base: float, least: float, most: int = MAX_FORMS,
+def choose_forms(toxic: list[np.ndarray], clean: np.ndarray, base: float, least: float,
                  covers: int = COVERS) -> list[int]:
     """The forms that together explain the toxic documents; ``toxic`` lists the numbers of each form's toxic documents.
 
-    Takes the strongest form again and again; a document that ``covers`` chosen
+    Takes the strongest form again and again, until none has evidence of at least
+    ``least`` (a log-likelihood ratio) left; a document that ``covers`` chosen
     forms explain no longer counts.  So the words that copies of one toxic
     document share by chance add nothing to the insult in it.
     """
@@ -92,7 +91,7 @@ def choose_forms(toxic: list[np.ndarray], clean: np.ndarray, base: float, least:
     ends = np.searchsorted(docs[order], np.arange(docs.max(initial=-1) + 2))
     left, open_toxic, chosen = np.full(len(ends) - 1, covers), sizes.astype(float), []
     gain = _gain(open_toxic, clean, base)
-    while len(chosen) < most and len(gain):
+    while len(gain):
         best = int(gain.argmax())
         if gain[best] < least:
             break
@@ -106,8 +105,7 @@ def choose_forms(toxic: list[np.ndarray], clean: np.ndarray, base: float, least:
     return chosen
 
 
-def learned_forms(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
-                  max_forms: int = MAX_FORMS) -> tuple[list[tuple[int, int]], set[int]]:
+def learned_forms(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[list[tuple[int, int]], set[int]]:
     """Word forms that labelled toxic documents share and clean ones lack, as ``(hash, voter)``; and misleading insults.
 
     Reads at most ``max_labelled`` labelled documents, chosen by a hash of their
@@ -152,7 +150,7 @@ def learned_forms(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     found = rows["toxic"].combine_chunks()
     _, docs_of = np.unique(found.flatten().to_numpy(), return_inverse=True)
     shared = np.split(docs_of, np.cumsum(found.value_lengths().to_numpy())[:-1]) if len(found) else []
-    chosen = choose_forms(shared, rows["clean"].to_numpy().astype(float), base, least, max_forms)
+    chosen = choose_forms(shared, rows["clean"].to_numpy().astype(float), base, least)
     forms, voters = rows["form"].to_pylist(), rows["voter"].to_pylist()
     return [(forms[i], voters[i]) for i in chosen], misleading
 
