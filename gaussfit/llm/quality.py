@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaussfit.llm import corpus
+from gaussfit.workspace import written
 
 #: Labelled documents of each class that are learned from: half for the dictionary, half for the curve.
 MAX_LABELLED = 3000
 #: Bytes of a dictionary, and of the parts in which texts are compressed.
 DICTIONARY_BYTES, PART_BYTES = 100_000, 1024
-#: Parts of one document that go into a dictionary at most, spread over the text.
-MAX_PARTS = 4
+#: Parts that a dictionary is trained on, about: a hundred times its own size, taken evenly from whole texts.
+MAX_PARTS = 10_000
 THRESHOLD = 0.3
 
 
@@ -79,11 +80,13 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None, threshold: float = THRESHOLD,
-            max_labelled: int = MAX_LABELLED) -> DataFrame:
+            max_labelled: int = MAX_LABELLED, max_parts: int = MAX_PARTS) -> DataFrame:
     """``doc_id``, ``score`` (chance of good quality) and ``predicted`` for every row of ``docs``.
 
     Labels (``doc_id``, ``quality``) are used where ``learn`` holds for the
     ``doc_id``, at most ``max_labelled`` of each class, chosen by a hash of the id.
+    Each dictionary sees at most ``max_parts`` parts of their texts, chosen by a hash
+    of the part, so every passage of a long text has the same chance.
     Scores depend on the text alone; a null text scores as an empty one.  Without
     labels of both classes every score is 0.5.
     """
@@ -93,18 +96,15 @@ def quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None, thr
     sample = pick[0].union(pick[1]).withColumn("fits_curve", F.crc32(F.concat(F.lit("curve"), "doc_id")) % 2 == 0)
     sample = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", "fits_curve", "text")
 
-    def spread(batches):
+    def split(batches):
         for batch, texts in _texts(batches):
-            rows = []
-            for q, text in zip(batch.column("quality").to_pylist(), texts):
-                parts = _parts(text)
-                rows += [(q, parts[i * len(parts) // MAX_PARTS]) for i in range(MAX_PARTS)] if len(parts) > MAX_PARTS else [
-                    (q, p) for p in parts]
+            rows = [(q, p) for q, text in zip(batch.column("quality").to_pylist(), texts) for p in _parts(text)]
             yield pa.RecordBatch.from_arrays([pa.array([q for q, _ in rows], pa.int32()),
                                               pa.array([p for _, p in rows], pa.binary())], ["quality", "part"])
 
-    parts = sample.where("NOT fits_curve").mapInArrow(spread, "quality int, part binary").toArrow().to_pydict()
-    known = {q: sorted(bytes(p) for p, own in zip(parts["part"], parts["quality"]) if own == q) for q in (0, 1)}
+    parts = written(sample.where("NOT fits_curve").mapInArrow(split, "quality int, part binary"), "labelled-parts")
+    known = {q: sorted(map(bytes, parts.where(F.col("quality") == q).orderBy(F.xxhash64("part"), "part").limit(
+        max_parts).toArrow()["part"].to_pylist())) for q in (0, 1)}
     if not known[0] or not known[1]:
         return docs.select("doc_id", F.lit(0.5).alias("score"), F.lit(int(threshold <= 0.5)).alias("predicted"))
     good, bad = _dictionary(known[1]), _dictionary(known[0])
