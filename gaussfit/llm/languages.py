@@ -13,12 +13,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaussfit.llm import corpus, words
 
-#: Documents of each language that its model is learned from, chosen by a hash of their ids.
+#: Documents of each language that its model is learned from, about; a hash of their ids chooses them.
 MAX_LEARNED = 1500
 #: Bytes in a sequence, and bits of the table that sequences are hashed into.
 SEQUENCE, TABLE_BITS = 4, 16
@@ -52,11 +52,17 @@ def _sequences(batch: pa.RecordBatch):
 
 def language_models(docs: DataFrame, learn: Column | None = None,
                     max_learned: int = MAX_LEARNED) -> tuple[list[str], np.ndarray]:
-    """Languages in order, and the log-likelihood of each sequence (rows) in each language (columns)."""
+    """Languages in order, and the log-likelihood of each sequence (rows) in each language (columns).
+
+    A language with more than ``max_learned`` documents is learned from a share
+    of them that makes about that many, so no task has to rank a whole language.
+    Only document counts are sent to the tasks, one for each language.
+    """
     known = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL")
-    known = (known.where(learn) if learn is not None else known).select("doc_id", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_learned).select("doc_id", "lang")
+    known = (known.where(learn) if learn is not None else known).select("doc_id", "lang", "text")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("documents"))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    sample = known.join(F.broadcast(sizes), "lang").where(chance * F.col("documents") < max_learned)
 
     def count(batches):
         total: dict[str, np.ndarray] = {}
@@ -72,7 +78,7 @@ def language_models(docs: DataFrame, learn: Column | None = None,
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(counts[used])], ["lang", "place", "n"])
 
-    counts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("lang", "text").mapInArrow(
+    counts = sample.select("lang", "text").mapInArrow(
         count, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(set(counts["lang"]))
     table = np.full((1 << TABLE_BITS, len(languages)), 0.1)
