@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 #: Headers that a 304 response renews (RFC 9110, 15.4.5); all others stay as stored.
 RENEWED = ("cache-control", "content-location", "date", "etag", "expires", "vary")
 #: Query parameters that only say where a visitor came from.
-TRACKING = "^(utm_[a-z]+|gclid|fbclid|ref)$"
+TRACKING = "^(utm_[a-z]+|gclid|fbclid)$"
 #: Seconds of one URL's captures that are looked at together.
 SLICE_SECONDS = 86_400
 
@@ -47,8 +47,9 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     (int) and ``headers`` (map, lower-case names).  Status 200 is a full
     response, 304 a revisit.  Returns ``record_id``, ``url_key``, ``captured_at``,
     ``content_id``, ``outcome`` and ``headers``.  Outcomes: ``full`` (holds its own
-    content), ``resolved``, ``changed`` (the validators disagree with the latest
-    earlier response), ``orphan`` (no earlier response), ``other`` (any other
+    content), ``resolved``, ``unchecked`` (the latest earlier response is taken,
+    but shares no validator with the revisit), ``changed`` (the validators disagree
+    with that response), ``orphan`` (no earlier response), ``other`` (any other
     status, or no URL or time).  Without a content record ``content_id`` is null and
     the headers are the record's own.  At equal times the smaller id is earlier.
 
@@ -72,16 +73,18 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     tag, stored_tag = F.col("headers")["etag"], F.col("stored.headers")["etag"]
     date, stored_date = F.col("headers")["last-modified"], F.col("stored.headers")["last-modified"]
     agrees = F.when(tag.isNotNull() & stored_tag.isNotNull(), _plain_tag(tag) == _plain_tag(stored_tag)).otherwise(
-        F.coalesce(date == stored_date, F.lit(True)))
-    outcome = F.when(F.col("status") == 200, "full").when(F.col("stored").isNull(), "orphan").when(agrees, "resolved").otherwise("changed")
+        date == stored_date)
+    outcome = F.when(F.col("status") == 200, "full").when(F.col("stored").isNull(), "orphan").when(
+        agrees, "resolved").when(agrees.isNull(), "unchecked").otherwise("changed")
+    repeats = F.col("outcome").isin("resolved", "unchecked")
     renewed = F.map_filter("headers", lambda k, v: k.isin(*RENEWED))
     kept = F.map_filter(F.col("stored.headers"), lambda k, v: ~F.coalesce(F.map_contains_key(renewed, k), F.lit(False)))
     merged = F.map_concat(F.coalesce(kept, F.create_map().cast("map<string,string>")),
                           F.coalesce(renewed, F.create_map().cast("map<string,string>")))
     results = found.withColumn("outcome", outcome).select(
         "record_id", "url_key", "captured_at",
-        F.when(F.col("outcome") == "full", F.col("record_id")).when(F.col("outcome") == "resolved", F.col("stored.record_id")).alias("content_id"),
-        "outcome", F.when(F.col("outcome") == "resolved", merged).otherwise(F.col("headers")).alias("headers"))
+        F.when(F.col("outcome") == "full", F.col("record_id")).when(repeats, F.col("stored.record_id")).alias("content_id"),
+        "outcome", F.when(repeats, merged).otherwise(F.col("headers")).alias("headers"))
     others = own.where("url_key IS NULL OR status IS NULL OR status NOT IN (200, 304)").select(
         "record_id", "url_key", "captured_at", F.lit(None).cast(own.schema["record_id"].dataType).alias("content_id"),
         F.lit("other").alias("outcome"), "headers")

@@ -306,14 +306,16 @@ def test_revisits(spark):
             (2, "https://a.org/x?a=1&b=2", 40, 304, {"etag": 'W/"1"', "content-type": "", "date": "d1"}),
             (3, "https://a.org/x?a=1&b=2", 41, 304, {"etag": '"2"'}), (4, "https://a.org/y", 5, 304, {}), (5, None, 5, 200, {}),
             (6, "https://a.org/y", 6, 404, None), (7, "https://a.org/x?a=1&b=2", 42, 200, {"etag": '"2"'}),
-            (8, "https://a.org/x?a=1&b=2", 42, 304, {"etag": '"2"'})]
+            (8, "https://a.org/x?a=1&b=2", 42, 304, {"etag": '"2"'}), (9, "https://a.org/x?a=1&b=2", 43, 304, {"date": "d9"}),
+            (10, "https://a.org/x?a=1&b=2&ref=main", 44, 304, {"etag": '"2"'})]
     records = spark.createDataFrame(
         [(i, url, day + datetime.timedelta(hours=h), status, headers) for i, url, h, status, headers in rows],
         "record_id long, url string, captured_at timestamp, status int, headers map<string,string>")
     got = {r.record_id: r for r in revisits.resolve_revisits(records).collect()}
     assert {i: (r.outcome, r.content_id) for i, r in got.items()} == {
         1: ("full", 1), 2: ("resolved", 1), 3: ("changed", None), 4: ("orphan", None), 5: ("other", None), 6: ("other", None),
-        7: ("full", 7), 8: ("resolved", 7)}
+        7: ("full", 7), 8: ("resolved", 7), 9: ("unchecked", 7), 10: ("orphan", None)}
+    assert got[9].headers == {"etag": '"2"', "date": "d9"}
     assert got[2].headers == {"etag": 'W/"1"', "content-type": "text/html", "date": "d1"}
     assert revisits.resolve_revisits(records.limit(0)).count() == 0
 
@@ -322,3 +324,19 @@ def test_long_runs_of_one_character_are_encoded_in_linear_time():
     made = pieces.Pieces(["x", "xx", "xxx", "\u2581"], np.array([-1.0, -2.0, -3.0, -1.0]), np.ones(4, bool))
     found = pieces.n_best(made, ["x" * 20_000], 4)
     assert [score for score, _ in found] == [-20_000.0] * 4
+
+
+def test_all_word_forms_with_enough_evidence_are_chosen():
+    toxic = [np.arange(5 * i, 5 * i + 5) for i in range(1000)] + [np.arange(3)]
+    chosen = toxicity.choose_forms(toxic, np.zeros(1001), base=0.05, least=12.0)
+    assert sorted(chosen) == list(range(1000))
+
+
+def test_a_language_with_many_documents_is_learned_from_a_share_of_them(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("ab").alias("text"), F.lit("xx").alias("lang"))
+    few = spark.createDataFrame([(-1, "cd", "yy"), (None, "cd", "yy"), (-2, None, "yy")], rows.schema)
+    names, table = languages.language_models(rows.union(few), max_learned=500)
+    assert names == ["xx", "yy"]
+    # smoothing adds 0.1 to each count, so the rarest and the commonest sequence tell how many documents were read
+    read = 0.1 * np.exp(table.max(axis=0).astype(float) - table.min(axis=0)) - 0.1
+    assert 400 < read[0] < 600 and round(read[1]) == 1
