@@ -334,7 +334,7 @@ def test_all_word_forms_with_enough_evidence_are_chosen():
 
 def test_a_language_with_many_documents_is_learned_from_a_share_of_them(spark):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("ab").alias("text"), F.lit("xx").alias("lang"))
-    few = spark.createDataFrame([(-1, "cd", "yy"), (None, "cd", "yy"), (-2, None, "yy")], rows.schema)
+    few = spark.createDataFrame([(-1, "cd", "yy"), (None, "cd", "yy"), (-2, None, "yy")], "doc_id long, text string, lang string")
     names, table = languages.language_models(rows.union(few), max_learned=500)
     assert names == ["xx", "yy"]
     # smoothing adds 0.1 to each count, so the rarest and the commonest sequence tell how many documents were read
