@@ -1,8 +1,11 @@
 """The Arrow-batch kernels against brute-force NumPy, and plan shape checks."""
 
+import datetime as dt
+
 import numpy as np
 
-from gaussfit.operators import batched
+from gaussfit.functions import kernels
+from gaussfit.operators import batched, hidden
 
 
 def _points(spark, n=500, seed=1):
@@ -56,6 +59,27 @@ def test_nearest_ties_to_lowest_index(spark):
     assert sorted(got) == [(0.0, 0, 1.0), (1.0, 1, 0.0)]
 
 
+def test_each_surface_makes_its_sums_in_one_place(spark, monkeypatch):
+    """Two surfaces of 200 made-up points each, scattered over eight tasks."""
+    made, real = spark.sparkContext.accumulator(0), kernels.gram_batches
+
+    def counted(*args, **options):
+        for batch in real(*args, **options):
+            made.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(kernels, "gram_batches", counted)
+    points = spark.range(0, 400, 1, 8).selectExpr("id % 2 AS surface_id", "id % 7 * 1.0D AS x", "id % 5 * 1.0D AS y", "id * 1.0D AS z")
+    saved = spark.createDataFrame(
+        [(s, s, dt.datetime(2025, 1, 1), 0.0, [[1.0, 1.0], [4.0, 2.0]], [3.0, 2.0], [1.0, 1.0], 3.0) for s in (0, 1)],
+        "model_id long, surface_id long, trained_at timestamp, intercept double, centers array<array<double>>, "
+        "sigma array<double>, coefficients array<double>, width_factor double")
+    rows = hidden.current_gram_sums(points, saved).collect()
+    assert len(rows) == made.value == 2 * 6
+    assert {(r.model_id, r.value, r.n_points) for r in rows if r.i == r.j == 2} == {
+        (s, float(sum(i * i for i in range(s, 400, 2))), 200) for s in (0, 1)}
+
+
 def test_gram_matches_brute_force(spark):
     df, X = _points(spark)
     models = _models()
